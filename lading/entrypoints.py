@@ -27,7 +27,7 @@ from lading.operators.layout import classify_layouts
 from lading.plans import jobs as J
 from lading.plans.template import FREIGHT, freight_template
 from lading.session import shared_dir
-from lading.sources.files import read_table
+from lading.sources.files import read_table, spread
 from lading.sources.sinks import write_table
 from lading.streaming import loads as ST
 
@@ -39,7 +39,7 @@ OTHER_BROKER = "Copperline Transport Solutions"
 
 
 def _texts(spark, d):
-    return read_table(spark, d, "load_texts")
+    return spread(read_table(spark, d, "load_texts"))
 
 
 def _records(spark, d):
@@ -83,7 +83,7 @@ def normalize_text(spark, d):
 
 def normalize_documents(spark, d):
     """The confirmation clean-up over a general document corpus."""
-    docs = read_table(spark, d, "documents")
+    docs = spread(read_table(spark, d, "documents"))
     n = TX.normalize_text(F.col("text"))
     out = docs.select("doc_id", n.alias("normalized"))
     lines = F.when(F.col("normalized") == "", 0).otherwise(
@@ -272,7 +272,7 @@ def validation_accuracy_by_field(spark, d):
 
 # ------------------------------------------------------------- conversion
 def _pdfs(spark, d):
-    return read_table(spark, d, "pdf_files")
+    return spread(read_table(spark, d, "pdf_files"))
 
 
 def scan_pdf_listing(spark, d):

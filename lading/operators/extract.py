@@ -6,7 +6,8 @@ scan's stage with no shuffle, and every rule is a built-in expression:
 
 1. normalize the text once (its own projection, so the 61 rules share it);
 2. cut the broker section and the stop blocks (again their own projection);
-3. read every field.
+3. read the seven fields of every kept stop block with one ``transform``;
+4. read the remaining fields.
 
 Keeping the shared intermediate values in separate projections stops the
 optimizer from copying the normalization into every field expression.
@@ -77,18 +78,22 @@ def _broker_columns(t: Template) -> dict[str, Column]:
     return {name: c.alias(name) for name, c in cols.items()}
 
 
-def _stop_columns(t: Template) -> list[Column]:
-    cols = []
-    for kind, arr in (("pickup", "_pickups"), ("delivery", "_deliveries")):
-        rules = t.stops(kind)
-        for i in STOP_SLOTS:
-            block = F.get(F.col(arr), i - 1)
-            cols.append(
-                F.when(block.isNull(), FL.empty_stop())
-                .otherwise(FL.stop_fields(block, rules))
-                .alias(f"{kind}_{i}")
-            )
-    return cols
+def _stop_structs(df: DataFrame, t: Template) -> DataFrame:
+    """Read the stop fields of every kept block.  The rules are written once,
+    inside ``transform`` over the block array, so the generated code stays
+    small however many slots are kept."""
+    return df.select(
+        "*",
+        F.transform("_pickups", lambda b: FL.stop_fields(b, t.pickup)).alias("_pickup_stops"),
+        F.transform("_deliveries", lambda b: FL.stop_fields(b, t.delivery)).alias("_delivery_stops"),
+    )
+
+
+def _stop_columns() -> list[Column]:
+    return [
+        F.coalesce(F.get(F.col(f"_{kind}_stops"), i - 1), FL.empty_stop()).alias(f"{kind}_{i}")
+        for kind in STOP_KINDS for i in STOP_SLOTS
+    ]
 
 
 def extract_loads(texts: DataFrame, template: Template = FREIGHT, text_col: str = "text",
@@ -100,7 +105,7 @@ def extract_loads(texts: DataFrame, template: Template = FREIGHT, text_col: str
     """
     t = template
     df = with_normalized(texts.select(*keep, text_col), text_col, t).drop(text_col)
-    df = _segments(df, t)
+    df = _stop_structs(_segments(df, t), t)
     n = F.col(_N)
     carrier = FL.carrier_block(n, t)
     carrier_cols = [carrier[a].alias(f"carrier_{a}") for a in FL.CARRIER_ATTRS]
@@ -110,7 +115,7 @@ def extract_loads(texts: DataFrame, template: Template = FREIGHT, text_col: str
         FL.load_number(n, t).alias("loadConfirmationNumber"),
         FL.total_pay(n, t).alias("totalCarrierPay"),
         *carrier_cols,
-        *_stop_columns(t),
+        *_stop_columns(),
     )
 
 

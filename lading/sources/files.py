@@ -19,6 +19,20 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) for CPU-heavy per-row work.
+
+    A large scan already has many splits and is returned as it is; only an
+    input with fewer splits than cores (such as one big Parquet row group) is
+    repartitioned, which costs one shuffle of that small input.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def catalog_table(spark: SparkSession, name: str) -> DataFrame:
     """A table registered in the session catalog."""
     return spark.table(name)
