@@ -21,13 +21,12 @@ CARRIER_ATTRS = (
     "name", "mc", "address", "city", "state", "zipcode", "phone", "fax", "contact",
 )
 
-_EMPTY = F.lit("")
 
 
 # ----------------------------------------------------------------- sections
 def has_section(text: Column, t: Template) -> Column:
     """Whether the text holds the broker's invoicing section."""
-    return F.coalesce(text, _EMPTY).rlike(t.section_start)
+    return F.coalesce(text, F.lit("")).rlike(t.section_start)
 
 
 def section(text: Column, t: Template) -> Column:
@@ -48,7 +47,7 @@ def labelled_phone(sec: Column, pattern: str) -> Column:
 
 def email_list(sec: Column, t: Template) -> Column:
     """All e-mail addresses, de-duplicated, sorted by code point, ``"; "``-joined."""
-    found = F.regexp_extract_all(F.coalesce(sec, _EMPTY), F.lit(t.email), F.lit(0))
+    found = F.regexp_extract_all(F.coalesce(sec, F.lit("")), F.lit(t.email), F.lit(0))
     return F.array_join(F.array_sort(F.array_distinct(found)), "; ")
 
 
@@ -71,7 +70,7 @@ def load_number(text: Column, t: Template) -> Column:
 
 def total_pay(text: Column, t: Template) -> Column:
     """Total pay with exactly two decimals, thousands separators removed."""
-    return F.replace(strip(extract(text, t.total_pay)), F.lit(","), _EMPTY)
+    return F.replace(strip(extract(text, t.total_pay)), F.lit(","), F.lit(""))
 
 
 def carrier_block(text: Column, t: Template) -> Column:
@@ -83,11 +82,11 @@ def carrier_block(text: Column, t: Template) -> Column:
     earlier) and the full rule decides once whether a reading exists before
     the nine groups are read.
     """
-    text = F.coalesce(text, _EMPTY)
+    text = F.coalesce(text, F.lit(""))
     tail = F.regexp_extract(text, "(?isu)(Trailer VIN Number.*)", 1)
     found = text.rlike(t.carrier_guard) & tail.rlike(t.carrier)
     fields = [
-        F.when(found, strip(F.regexp_extract(tail, t.carrier, i + 1))).otherwise(_EMPTY).alias(a)
+        F.when(found, strip(F.regexp_extract(tail, t.carrier, i + 1))).otherwise(F.lit("")).alias(a)
         for i, a in enumerate(CARRIER_ATTRS)
     ]
     return F.struct(*fields)
@@ -97,7 +96,7 @@ def carrier_block(text: Column, t: Template) -> Column:
 def numbered_blocks(text: Column, rules: StopRules, t: Template, limit: int | None = None) -> Column:
     """Blocks after each numbered marker of one kind, cut at the first closing
     word and stripped.  A block runs to the next marker of the same kind."""
-    parts = F.split(F.coalesce(text, _EMPTY), rules.marker, -1)
+    parts = F.split(F.coalesce(text, F.lit("")), rules.marker, -1)
     n = F.size(parts) - 1
     blocks = F.slice(parts, 2, F.least(n, F.lit(limit)) if limit else n)
     return F.transform(blocks, lambda b: strip(F.regexp_replace(b, t.block_cutoff, "")))
@@ -105,14 +104,14 @@ def numbered_blocks(text: Column, rules: StopRules, t: Template, limit: int | No
 
 def keyword_blocks(text: Column, rules: StopRules, limit: int | None = None) -> Column:
     """Blocks opened by the bare kind word, for layouts without markers."""
-    found = F.regexp_extract_all(F.coalesce(text, _EMPTY), F.lit(rules.keyword_block), F.lit(1))
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rules.keyword_block), F.lit(1))
     if limit:
         found = F.slice(found, 1, limit)
     return F.transform(found, lambda b: strip(b))
 
 
 def has_markers(text: Column, rules: StopRules) -> Column:
-    return F.coalesce(text, _EMPTY).rlike(rules.marker)
+    return F.coalesce(text, F.lit("")).rlike(rules.marker)
 
 
 def stop_blocks(text: Column, rules: StopRules, t: Template, limit: int | None = 3) -> Column:
@@ -167,7 +166,7 @@ def combine_datetime(date: Column, time: Column) -> Column:
     d = part(date, _DATE, 2).cast("int")
     h = part(time, _TIME, 1).cast("int")
     mi = part(time, _TIME, 2).cast("int")
-    sec = F.coalesce(F.nullif(part(time, _TIME, 3), _EMPTY), F.lit("0")).cast("int")
+    sec = F.coalesce(F.nullif(part(time, _TIME, 3), F.lit("")), F.lit("0")).cast("int")
     real = F.try_make_timestamp_ntz(y, mo, d, h, mi, sec).isNotNull() & (y >= 1)
 
     def two(c):
@@ -177,7 +176,7 @@ def combine_datetime(date: Column, time: Column) -> Column:
         y.cast("string"), F.lit("-"), two(mo), F.lit("-"), two(d), F.lit("T"),
         two(h), F.lit(":"), two(mi), F.lit(":"), two(sec),
     )
-    return F.when(ok_shape & real, rendered).otherwise(_EMPTY)
+    return F.when(ok_shape & real, rendered).otherwise(F.lit(""))
 
 
 def time_window(block: Column, rules: StopRules) -> Column:
@@ -188,8 +187,8 @@ def time_window(block: Column, rules: StopRules) -> Column:
     end = extract(block, rules.times, 2)
     present = (date != "") & (start != "")
     return F.struct(
-        F.when(present, combine_datetime(date, start)).otherwise(_EMPTY).alias("start_datetime"),
-        F.when(present, combine_datetime(date, end)).otherwise(_EMPTY).alias("end_datetime"),
+        F.when(present, combine_datetime(date, start)).otherwise(F.lit("")).alias("start_datetime"),
+        F.when(present, combine_datetime(date, end)).otherwise(F.lit("")).alias("end_datetime"),
     )
 
 
@@ -209,4 +208,4 @@ def stop_fields(block: Column, rules: StopRules) -> Column:
 
 
 def empty_stop() -> Column:
-    return F.struct(*[_EMPTY.alias(a) for a in STOP_ATTRS])
+    return F.struct(*[F.lit("").alias(a) for a in STOP_ATTRS])

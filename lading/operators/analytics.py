@@ -19,13 +19,13 @@ from lading.functions.text import normalize_text
 from lading.operators.extract import ALL_FIELDS, extract_loads, flatten_loads
 from lading.plans.template import FREIGHT, Template
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 PAY_TYPE = "decimal(18,2)"
 
 
 def newest_first(time_col: str = "modification_time", name_col: str = "source_file") -> Column:
     """Ordering key whose minimum is the newest row, ties to the lowest name."""
-    return F.struct(-F.timestamp_diff("MICROSECOND", _EPOCH, F.col(time_col)), F.col(name_col))
+    return F.struct(-F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                                      F.col(time_col)), F.col(name_col))
 
 
 def text_key(col: Column) -> Column:
