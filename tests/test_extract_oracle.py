@@ -1,0 +1,55 @@
+"""Spark extraction against the plain-Python statement of the rules, over
+whole tables and over randomly assembled texts."""
+
+from __future__ import annotations
+
+import os
+import random
+
+import pytest
+
+import rules_in_python as R
+from lading.operators.extract import extract_loads
+from lading.sources.files import read_table
+
+
+def _compare(df):
+    got = {r["source_file"]: r.asDict(recursive=True) for r in extract_loads(df).collect()}
+    texts = {r["source_file"]: r["text"] for r in df.select("source_file", "text").collect()}
+    assert set(got) == set(texts)
+    bad = []
+    for f, text in texts.items():
+        exp = R.extract(text)
+        for k, v in exp.items():
+            if got[f][k] != v:
+                bad.append((f, k, v, got[f][k]))
+    assert not bad, bad[:5]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_whole_table_matches_python_rules(spark, data_dir, scale):
+    _compare(read_table(spark, os.path.join(data_dir, scale), "load_texts"))
+
+
+PIECES = [
+    "**Trip #:** ", "LC-100", "Trip#", "PickUp # 1", "Pickup # 2", "Delivery # 1", "Delivery#3",
+    "Pickup Customer: ", "Delivery Customer: ", "Customer: ", "ACME CO", "O'NEIL", "R&D",
+    "Del. Date: ", "Del.Date:", "Pick Date: ", "PickUp Date:", "1/2/2024", "02/30/2024", "12/31/1999",
+    "Time: ", "08:00 - 17:30", "8:00 AM - 5:00 PM", "22:00 - 24:00", "Address #1: ", "12 Oak St",
+    "City: ", "SALEM, OR", "ST. LOUIS, MO", "Zip Code: ", "04210", "Zip: 973011", "Send Invoice to:",
+    "Example Brokers Inc.", "Other Brokers LLC", "500 NW 10 Court Suite 300", "Lake Town, FL 33000",
+    "Tel: 305-555-0100", "Fax: (305) 555 0101", "a@b.com", "B@b.com", "x.y-z@q.org.", "Total To Pay: $",
+    "Total Carrier Pay: $", "1,234.56", "99", "Trailer VIN Number", "Carrier ", "GRAND LINE LLC",
+    "MC #: ", "3100001", "Address: ", "City: EL PASO, TX 79901", "Phone: ", "915-555-0102", "Contact: ",
+    "Sam Doe (dispatcher)", "Please Sign", "**", "*", " ", "  ", "\t", " ", "\n", "\r\n", "\n\n\n",
+    " ", "　", "é", "Ünïcode", "٣", "ſ", "K", "Miami Lake,s", "Special Instructions",
+]
+
+
+def test_random_texts_match_python_rules(spark):
+    rnd = random.Random(20240101)
+    rows = []
+    for i in range(300):
+        n = rnd.randint(0, 60)
+        rows.append((f"t{i}", "".join(rnd.choice(PIECES) for _ in range(n))))
+    _compare(spark.createDataFrame(rows, "source_file string, text string"))
