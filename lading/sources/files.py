@@ -38,6 +38,12 @@ def catalog_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def file_uri(path_col) -> F.Column:
+    """A scan's percent-encoded file path in the ``file:///x`` URI form
+    (local paths come back as ``file:/x``)."""
+    return F.regexp_replace(path_col, r"^file:/(?!/)", "file:///")
+
+
 def source_of(path_col) -> F.Column:
     """The ``source=<name>`` folder named in a path, or ``""``."""
     return F.regexp_extract(path_col, r"/source=([^/]+)/", 1)
@@ -71,7 +77,7 @@ def scan_texts(spark: SparkSession, path: str, recursive: bool = False,
         .load(path)
     )
     return df.select(
-        F.col("_metadata.file_path").alias("source_file"),
+        file_uri(F.col("_metadata.file_path")).alias("source_file"),
         source_of(F.col("path")).alias("source"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("text"),

@@ -23,6 +23,7 @@ from lading.operators.convert import PAGE_TEXT, convert_pdfs
 from lading.operators.extract import extract_loads, flatten_loads, nest_loads
 from lading.plans.jobs import text_files_of
 from lading.plans.template import FREIGHT, Template
+from lading.sources.files import file_uri
 from lading.sources.sinks import write_text_files
 
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
@@ -47,7 +48,7 @@ def text_file_stream(spark: SparkSession, root: str) -> DataFrame:
         .load(root)
     )
     return df.select(
-        F.col("_metadata.file_path").alias("source_file"),
+        file_uri(F.col("_metadata.file_path")).alias("source_file"),
         F.regexp_extract("path", r"/source=([^/]+)/", 1).alias("source"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
