@@ -46,8 +46,14 @@ def _records(spark, d):
     return A.loads_with_time(_texts(spark, d))
 
 
-def _latest_loads(spark, d):
-    return A.latest_load_per_trip(_records(spark, d))
+def _latest_loads(spark, d, *fields):
+    """Newest record per trip number, carrying only ``fields`` so that the
+    extraction of every other field is pruned away."""
+    keep = ("loadConfirmationNumber", "source_file", "modification_time", *fields)
+    return A.latest_load_per_trip(_records(spark, d).select(*keep))
+
+
+_LANE = ("totalCarrierPay", "pickup_1", "delivery_1")
 
 
 def _busiest_source(df: DataFrame) -> str:
@@ -161,15 +167,16 @@ def extract_with_custom_template(spark, d):
 
 # ---------------------------------------------------------------- reports
 def pay_by_lane(spark, d):
-    return A.pay_by_lane(_latest_loads(spark, d))
+    return A.pay_by_lane(_latest_loads(spark, d, *_LANE))
 
 
 def approx_pay_quantiles_by_lane(spark, d):
-    return A.approx_pay_quantiles_by_lane(_latest_loads(spark, d))
+    return A.approx_pay_quantiles_by_lane(_latest_loads(spark, d, *_LANE))
 
 
 def carrier_load_counts(spark, d):
-    return A.carrier_load_counts(_latest_loads(spark, d))
+    return A.carrier_load_counts(
+        _latest_loads(spark, d, "carrier_mc", "carrier_name", "totalCarrierPay"))
 
 
 def approx_distinct_carriers_per_source(spark, d):

@@ -61,7 +61,10 @@ def near_duplicate_texts(texts: DataFrame, threshold: float = 0.9, bands: int =
     With 12 bands of 10 hashes a pair at similarity 0.9 becomes a candidate
     with probability 0.994 and one at 0.5 with probability 0.01.
     """
-    sets = shingle_sets(texts, template)
+    # Both intermediates are read twice below; reliable checkpoints in the
+    # shared folder keep them from being recomputed and cut the lineage.
+    shared_dir(texts.sparkSession, "near-duplicates", fresh=False)
+    sets = shingle_sets(texts, template).checkpoint()
     sig = minhash_signatures(sets, bands * rows)
     band_keys = F.array(*[
         F.struct(F.lit(b).alias("band"),
@@ -70,7 +73,7 @@ def near_duplicate_texts(texts: DataFrame, threshold: float = 0.9, bands: int =
     ])
     members = sig.select("source_file", F.explode(band_keys).alias("b")).select(
         "source_file", "b.band", "b.key"
-    )
+    ).checkpoint()
     leaders = members.groupBy("band", "key").agg(
         F.min("source_file").alias("leader"), F.count(F.lit(1)).alias("n")
     ).where(F.col("n") >= 2)
