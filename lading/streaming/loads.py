@@ -27,6 +27,8 @@ from lading.sources.files import file_uri
 from lading.sources.sinks import write_text_files
 
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
+# The binary-file source's fixed schema, which a stream must state.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: StructType,
@@ -42,7 +44,7 @@ def text_file_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream text files arriving anywhere under ``root`` (lower-case
     ``.txt``), with the binary-file source's fixed schema."""
     df = (
-        spark.readStream.format("binaryFile")
+        spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.txt")
         .load(root)
