@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
@@ -32,6 +32,14 @@ def shared_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     return path
 
 
+def stored(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write rows to a new Parquet table in the shared folder and read them
+    back: later steps neither repeat the work nor depend on one executor."""
+    path = shared_dir(spark, "stored")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def local_session(app: str = "lading", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session configured like the jobs expect (AQE on, UI off)."""
     return (
