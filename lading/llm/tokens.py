@@ -52,7 +52,7 @@ def _safe_cuts(data: np.ndarray, starts: np.ndarray, marks: np.ndarray) -> np.nd
 class Encoder:
     """Encodes Arrow text columns; remembers up to ``remember`` pieces."""
 
-    def __init__(self, tokenizer_json: str, remember: int = 1_500_000) -> None:
+    def __init__(self, tokenizer_json: str, remember: int = 1_000_000) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         spec = json.loads(tokenizer_json)
         split = spec.get("pre_tokenizer") or {}
