@@ -8,10 +8,10 @@ No Python runs per row.  A rule that does not match gives ``""``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lading.functions.regex import S, extract, strip
+from lading.functions.regex import CI, CIS, S, extract, strip
 from lading.plans.template import StopRules, Template
 
 STOP_ATTRS = (
@@ -20,6 +20,8 @@ STOP_ATTRS = (
 CARRIER_ATTRS = (
     "name", "mc", "address", "city", "state", "zipcode", "phone", "fax", "contact",
 )
+#: The part of a template's carrier rule that holds city, state and ZIP.
+CARRIER_PLACE = 3
 
 
 
@@ -73,23 +75,36 @@ def total_pay(text: Column, t: Template) -> Column:
     return F.replace(strip(extract(text, t.total_pay)), F.lit(","), F.lit(""))
 
 
-def carrier_block(text: Column, t: Template) -> Column:
-    """The nine carrier fields, all or nothing.
+def with_carrier_block(df: DataFrame, text: str, t: Template) -> DataFrame:
+    """``df`` with ``carrier``, the struct of the nine carrier fields of the
+    column ``text``; all or nothing.
 
-    The rule has seven lazy gaps, so a near miss on a long text can backtrack
-    heavily.  A linear check that all labels occur in order runs first; the
-    text is then cut at its first ``Trailer VIN Number`` (no match can start
-    earlier) and the full rule decides once whether a reading exists before
-    the nine groups are read.
+    The labels must follow one another, each with a readable value.  From the
+    last label back, the last place is found where each can still be read
+    before the ones after it; without such a place there is no reading.  Then
+    each label is read from the front, at its first place and with its longest
+    value that ends before the next label's last place.  Every step passes over
+    the text once, however many near misses it holds.
+
+    Each step is a column of its own, so that it is computed once.
     """
-    text = F.coalesce(text, F.lit(""))
-    tail = F.regexp_extract(text, "(?isu)(Trailer VIN Number.*)", 1)
-    found = text.rlike(t.carrier_guard) & tail.rlike(t.carrier)
-    fields = [
-        F.when(found, strip(F.regexp_extract(tail, t.carrier, i + 1))).otherwise(F.lit("")).alias(a)
-        for i, a in enumerate(CARRIER_ATTRS)
-    ]
-    return F.struct(*fields)
+    columns, last = df.columns, len(t.carrier) - 1
+    before = F.col(text)
+    for i, part in reversed(list(enumerate(t.carrier))):
+        df = df.withColumn(f"_before_{i}", F.regexp_extract(before, f"{CIS}^(.*){part}", 1))
+        before = F.col(f"_before_{i}")
+    found = before.rlike(CI + t.carrier_start)
+    start = F.regexp_extract(text, f"{CIS}^(.*?{t.carrier_start})", 1)
+    df = df.withColumn("_at_0", F.when(found, F.length(start)))
+    values = []
+    for i, part in enumerate(t.carrier):
+        at, end = F.col(f"_at_{i}"), F.length(text if i == last else f"_before_{i + 1}")
+        df = df.withColumn(f"_window_{i}", F.substr(text, at + 1, end - at))
+        window = F.col(f"_window_{i}")
+        df = df.withColumn(f"_at_{i + 1}", at + F.length(F.regexp_extract(window, f"{CIS}^(.*?{part})", 1)))
+        values += [F.regexp_extract(window, CIS + part, g) for g in ((1, 2, 3) if i == CARRIER_PLACE else (1,))]
+    fields = [F.coalesce(strip(v), F.lit("")).alias(a) for a, v in zip(CARRIER_ATTRS, values, strict=True)]
+    return df.select(*columns, F.struct(*fields).alias("carrier"))
 
 
 # ------------------------------------------------------------ stop blocks
@@ -173,7 +188,7 @@ def combine_datetime(date: Column, time: Column) -> Column:
         return F.lpad(c.cast("string"), 2, "0")
 
     rendered = F.concat(
-        y.cast("string"), F.lit("-"), two(mo), F.lit("-"), two(d), F.lit("T"),
+        F.lpad(y.cast("string"), 4, "0"), F.lit("-"), two(mo), F.lit("-"), two(d), F.lit("T"),
         two(h), F.lit(":"), two(mi), F.lit(":"), two(sec),
     )
     return F.when(ok_shape & real, rendered).otherwise(F.lit(""))

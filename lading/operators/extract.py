@@ -105,10 +105,9 @@ def extract_loads(texts: DataFrame, template: Template = FREIGHT, text_col: str
     """
     t = template
     df = with_normalized(texts.select(*keep, text_col), text_col, t).drop(text_col)
-    df = _stop_structs(_segments(df, t), t)
+    df = FL.with_carrier_block(_stop_structs(_segments(df, t), t), _N, t)
     n = F.col(_N)
-    carrier = FL.carrier_block(n, t)
-    carrier_cols = [carrier[a].alias(f"carrier_{a}") for a in FL.CARRIER_ATTRS]
+    carrier_cols = [F.col("carrier")[a].alias(f"carrier_{a}") for a in FL.CARRIER_ATTRS]
     return df.select(
         *keep,
         *_broker_columns(t).values(),
@@ -177,10 +176,10 @@ def pay_per_load(texts: DataFrame, template: Template = FREIGHT) -> DataFrame:
 
 
 def carrier_blocks(texts: DataFrame, template: Template = FREIGHT) -> DataFrame:
-    df = with_normalized(texts.select("source_file", "text"), template=template)
-    carrier = FL.carrier_block(F.col(_N), template)
+    df = FL.with_carrier_block(with_normalized(texts.select("source_file", "text"), template=template),
+                               _N, template)
     return df.select(
-        "source_file", *[carrier[a].alias(f"carrier_{a}") for a in FL.CARRIER_ATTRS]
+        "source_file", *[F.col("carrier")[a].alias(f"carrier_{a}") for a in FL.CARRIER_ATTRS]
     )
 
 

@@ -54,8 +54,8 @@ class Template:
     postal_address: str
     load_number: str
     total_pay: str
-    carrier_guard: str
-    carrier: str
+    carrier_start: str
+    carrier: tuple[str, ...]
     block_cutoff: str
     pickup: StopRules
     delivery: StopRules
@@ -133,26 +133,16 @@ def freight_template(broker_name: str = "Example Brokers Inc") -> Template:
     Number``; stops are numbered ``Pickup # n`` / ``Delivery # n`` sections,
     or, in layouts without numbers, blocks opened by the bare kind word.
     """
-    carrier_value_gap = ".*?"
+    place = f"([A-Za-z{WS}]+),{S}*([A-Z]{{2}}){S}*({DIGIT}{{5}})"
+    closing = f"(?={S}*(?:Truck VIN Number|Trailer VIN Number|Total|Please Sign|\\z))"
     carrier = (
-        CIS
-        + "Trailer VIN Number.*?"
-        + f"Carrier{S}+([A-Z0-9 &.\\-]+)" + carrier_value_gap
-        + f"MC{S}*#[:{WS}]*({DIGIT}+)" + carrier_value_gap
-        + _label("Address") + f"([0-9A-Za-z{WS}#.,\\-]+)" + carrier_value_gap
-        + _label("City") + f"([A-Za-z{WS}]+),{S}*([A-Z]{{2}}){S}*({DIGIT}{{5}})" + carrier_value_gap
-        + _label("Phone") + f"([{DIGIT}\\-{WS}()]+)" + carrier_value_gap
-        + _label("Fax") + f"([{DIGIT}\\-{WS}()]*)" + carrier_value_gap
-        + _label("Contact") + f"([A-Za-z{WS}\\-.,()]+?)"
-        + f"(?={S}*(?:Truck VIN Number|Trailer VIN Number|Total|Please Sign|\\z))"
-    )
-    # Every label of the carrier rule, in order.  Each atomic group commits to
-    # the first occurrence, so this necessary condition is checked in linear
-    # time before the backtracking rule runs.
-    carrier_guard = (
-        CIS + "Trailer VIN Number"
-        + f"(?>.*?Carrier{S})(?>.*?MC{S}*#)(?>.*?Address)(?>.*?City)"
-        + "(?>.*?Phone)(?>.*?Fax)(?>.*?Contact)"
+        f"Carrier{S}+([A-Z0-9 &.\\-]+)",
+        f"MC{S}*#[:{WS}]*({DIGIT}+)",
+        _label("Address") + f"([0-9A-Za-z{WS}#.,\\-]+)",
+        _label("City") + place,
+        _label("Phone") + f"([{DIGIT}\\-{WS}()]+)",
+        _label("Fax") + f"([{DIGIT}\\-{WS}()]*)",
+        _label("Contact") + f"([A-Za-z{WS}\\-.,()]+?)" + closing,
     )
     return Template(
         name="freight",
@@ -174,7 +164,7 @@ def freight_template(broker_name: str = "Example Brokers Inc") -> Template:
         total_pay=(
             CI + f"Total{S}*(?:To{S}*Pay|Carrier{S}*Pay)[:{WS}$]*([{DIGIT},]+\\.{DIGIT}{{2}})"
         ),
-        carrier_guard=carrier_guard,
+        carrier_start="Trailer VIN Number",
         carrier=carrier,
         block_cutoff=CIS + "(?:Send Invoice|Special Instructions|Total|Please Sign).*",
         pickup=_stop_rules("pickup", "Pickup", "Pick[^\\n]?Up", "Pick(?:up)?", "Pick(?:up)?",
