@@ -59,7 +59,7 @@ def pay_by_lane(loads: DataFrame) -> DataFrame:
         )
         .where((F.col("origin_state") != "") & (F.col("destination_state") != "")
                & (F.col("pay_text") != ""))
-        .withColumn("pay", F.col("pay_text").cast(PAY_TYPE))
+        .withColumn("pay", F.col("pay_text").try_cast(PAY_TYPE))
     )
     out = lanes.groupBy("origin_state", "destination_state").agg(
         F.count(F.lit(1)).alias("n_loads"), F.sum("pay").alias("total_pay")
@@ -82,7 +82,7 @@ def approx_pay_quantiles_by_lane(loads: DataFrame, accuracy: int = 10000) -> Dat
         )
         .where((F.col("origin_state") != "") & (F.col("destination_state") != "")
                & (F.col("pay_text") != ""))
-        .withColumn("pay", F.col("pay_text").cast(PAY_TYPE).cast("double"))
+        .withColumn("pay", F.col("pay_text").try_cast(PAY_TYPE).cast("double"))
     )
     q = lanes.groupBy("origin_state", "destination_state").agg(
         F.count(F.lit(1)).alias("n_loads"),
@@ -101,7 +101,7 @@ def carrier_load_counts(loads: DataFrame) -> DataFrame:
     frequent name needs no collected list even for a very large carrier."""
     rec = loads.where(F.col("carrier_mc") != "").select(
         "carrier_mc", "carrier_name",
-        F.when(F.col("totalCarrierPay") != "", F.col("totalCarrierPay").cast(PAY_TYPE)).alias("pay"),
+        F.when(F.col("totalCarrierPay") != "", F.col("totalCarrierPay").try_cast(PAY_TYPE)).alias("pay"),
     )
     per_name = rec.groupBy("carrier_mc", "carrier_name").agg(
         F.count(F.lit(1)).alias("n"), F.sum("pay").alias("pay")

@@ -33,7 +33,7 @@ def _count(text: Column, pattern: str) -> Column:
 def _out_of_order(text: Column, word: str) -> Column:
     nums = F.transform(
         F.regexp_extract_all(text, F.lit(CI + word + f"{S}*#{S}*([0-9]+)"), F.lit(1)),
-        lambda x: x.cast("int"),
+        lambda x: x.try_cast("decimal(38,0)"),
     )
     return (nums != F.array_sort(nums)).cast("double")
 

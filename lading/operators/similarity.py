@@ -23,7 +23,8 @@ from lading.functions.regex import S
 from lading.functions.text import normalize_text
 from lading.operators.analytics import text_key
 from lading.plans.template import FREIGHT, Template
-from lading.session import shared_dir
+from lading.operators.components import connected_components
+from lading.session import stored
 
 SHINGLE_TOKENS = 5
 
@@ -42,15 +43,15 @@ def shingle_sets(texts: DataFrame, template: Template = FREIGHT, k: int = SHINGL
     return toks.select("source_file", F.array_distinct(sh).alias("shingles"))
 
 
-def minhash_signatures(shingles: DataFrame, n_hashes: int) -> DataFrame:
-    """``(source_file, h0 .. h{n-1})``: per hash function the minimum over the
-    file's shingles.  Shingles are exploded and re-aggregated per file; the
-    rows of one file sit in one partition, so partial aggregation collapses
-    them before the shuffle."""
-    ex = shingles.select("source_file", F.explode("shingles").alias("s"))
-    return ex.groupBy("source_file").agg(
-        *[F.min(F.xxhash64(F.col("s"), F.lit(i))).alias(f"h{i}") for i in range(n_hashes)]
-    )
+def band_keys(shingles: DataFrame, bands: int, rows: int) -> DataFrame:
+    """``(source_file, band, key)``: MinHash signatures, hashed by band.  A
+    file's minimums are taken within its row, so nothing is shuffled."""
+    def least(seed: int):
+        return F.array_min(F.transform("shingles", lambda s: F.xxhash64(s, F.lit(seed))))
+
+    keys = [F.struct(F.lit(b).alias("band"), F.xxhash64(*[least(b * rows + j) for j in range(rows)]).alias("key"))
+            for b in range(bands)]
+    return shingles.select("source_file", F.inline(F.array(*keys)))
 
 
 def near_duplicate_texts(texts: DataFrame, threshold: float = 0.9, bands: int = 12,
@@ -61,21 +62,12 @@ def near_duplicate_texts(texts: DataFrame, threshold: float = 0.9, bands: int =
     With 12 bands of 10 hashes a pair at similarity 0.9 becomes a candidate
     with probability 0.994 and one at 0.5 with probability 0.01.
     """
-    # Both intermediates are read twice below; reliable checkpoints in the
-    # shared folder keep them from being recomputed and cut the lineage.
-    shared_dir(texts.sparkSession, "near-duplicates", fresh=False)
-    sets = shingle_sets(texts, template).checkpoint()
-    sig = minhash_signatures(sets, bands * rows)
-    band_keys = F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(*[F.col(f"h{b * rows + j}") for j in range(rows)]).alias("key"))
-        for b in range(bands)
-    ])
-    members = sig.select("source_file", F.explode(band_keys).alias("b")).select(
-        "source_file", "b.band", "b.key"
-    ).checkpoint()
+    # both tables are read twice below
+    sets = stored(texts.sparkSession, shingle_sets(texts, template))
+    members = stored(texts.sparkSession, band_keys(sets, bands, rows))
+    # another leader in each band, so that a group's files meet in several pairs
     leaders = members.groupBy("band", "key").agg(
-        F.min("source_file").alias("leader"), F.count(F.lit(1)).alias("n")
+        F.min_by("source_file", F.xxhash64("source_file", "band")).alias("leader"), F.count(F.lit(1)).alias("n")
     ).where(F.col("n") >= 2)
     cands = (
         members.join(leaders.drop("n"), ["band", "key"])
@@ -108,30 +100,16 @@ def carrier_links(records: DataFrame) -> DataFrame:
     return edges.distinct()
 
 
-def carrier_identity_clusters(records: DataFrame, max_iterations: int = 100) -> DataFrame:
+def carrier_identity_clusters(records: DataFrame) -> DataFrame:
     """``(carrier_mc, cluster_id, cluster_size)``: MC numbers linked through
-    shared keys, transitively; the cluster id is its smallest MC."""
-    spark = records.sparkSession
-    shared_dir(spark, "clusters", fresh=False)
-    edges = carrier_links(records).checkpoint()
-    labels = records.where(F.col("carrier_mc") != "").select("carrier_mc").distinct().select(
-        "carrier_mc", F.col("carrier_mc").alias("label")
-    ).checkpoint()
-    for _ in range(max_iterations):
-        key_label = edges.join(labels, "carrier_mc").groupBy("key").agg(
-            F.min("label").alias("label")
-        )
-        via_keys = edges.join(key_label, "key").select("carrier_mc", "label")
-        new = labels.unionByName(via_keys).groupBy("carrier_mc").agg(
-            F.min("label").alias("label")
-        ).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "carrier_mc").where(
-            F.col("label") != F.col("old")
-        )
-        labels = new
-        if changed.isEmpty():
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "carrier_mc", F.col("label").alias("cluster_id"), "cluster_size"
-    )
+    shared keys, over any number of links; the cluster id is its smallest MC."""
+    rows = stored(records.sparkSession, records.where("carrier_mc != ''").select(
+        "carrier_mc", "carrier_name", "carrier_phone").distinct())
+    keys = carrier_links(rows)
+    first = keys.groupBy("key").agg(F.min("carrier_mc").alias("first_mc"))
+    found = connected_components(keys.join(first, "key").select("carrier_mc", "first_mc"))
+    labels = rows.select("carrier_mc").distinct().join(
+        found.withColumnRenamed("node", "carrier_mc"), "carrier_mc", "left").select(
+        "carrier_mc", F.coalesce("component", "carrier_mc").alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("carrier_mc", "cluster_id", "cluster_size")

@@ -19,18 +19,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks (default: the
-    cluster's parallelism) for CPU-heavy per-row work.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal rows to ``partitions`` tasks for heavy work on each row.
 
-    A large scan already has many splits and is returned as it is; only an
-    input with fewer splits than cores (such as one big Parquet row group) is
-    repartitioned, which costs one shuffle of that small input.
+    Without a number the session's ``lading.inputPartitions`` counts, and
+    without that the scan's own splits are kept.  Set it where a table is one
+    file that Spark can't split.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    partitions = partitions or int(df.sparkSession.conf.get("lading.inputPartitions", "0"))
+    return df.repartition(partitions) if partitions else df
 
 
 def catalog_table(spark: SparkSession, name: str) -> DataFrame:

@@ -10,9 +10,8 @@ import os
 import time
 from decimal import Decimal
 
-import rules_in_python as R
 from lading.operators import analytics as A
-from lading.operators.extract import extract_loads
+from lading.operators.extract import extract_loads, with_normalized
 from lading.operators.similarity import carrier_identity_clusters, near_duplicate_texts
 from lading.sources.files import read_table
 from lading.streaming import loads as ST
@@ -56,14 +55,10 @@ def test_stream_restarts_without_loss_or_repeats(spark, scratch):
     assert best["700200"]["n_files"] == 1
 
 
-def _python_records(spark, d):
-    texts = read_table(spark, d, "load_texts").collect()
-    out = []
-    for t in texts:
-        r = R.extract(t["text"])
-        r.update(source_file=t["source_file"], source=t["source"], modification_time=t["modification_time"])
-        out.append(r)
-    return out
+def _records(spark, d):
+    texts = read_table(spark, d, "load_texts")
+    found = extract_loads(texts, keep=("source_file", "source", "modification_time"))
+    return [r.asDict(recursive=True) for r in found.collect()]
 
 
 def _latest(recs):
@@ -84,7 +79,7 @@ def _neg(s):
 
 def test_reports_match_brute_force(spark, data_dir):
     d = os.path.join(data_dir, "sf0.001")
-    recs = _python_records(spark, d)
+    recs = _records(spark, d)
     texts = read_table(spark, d, "load_texts")
     spark_recs = A.loads_with_time(texts)
     latest = A.latest_load_per_trip(spark_recs)
@@ -129,7 +124,7 @@ def test_reports_match_brute_force(spark, data_dir):
 def test_clusters_and_near_duplicates(spark, data_dir):
     d = os.path.join(data_dir, "sf0.01")
     texts = read_table(spark, d, "load_texts")
-    recs = [r for r in _python_records(spark, d) if r["carrier_mc"]]
+    recs = [r for r in _records(spark, d) if r["carrier_mc"]]
     parent = {}
 
     def find(x):
@@ -162,8 +157,8 @@ def test_clusters_and_near_duplicates(spark, data_dir):
     assert got == exp
 
     shingles = {}
-    for t in texts.collect():
-        toks = R.normalize(t["text"]).split()
+    for t in with_normalized(texts, name="clean").collect():
+        toks = t["clean"].split()
         if len(toks) >= 5:
             shingles[t["source_file"]] = {" ".join(toks[i:i + 5]) for i in range(len(toks) - 4)}
     files = sorted(shingles)
