@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from lading.llm.arrow_text import WHITESPACE, hash_words, mix, pieces, words
 from lading.operators.components import connected_components
 from lading.session import ship_package, stored
 
-TILE_ROWS = 2048
+TILE_ROWS = 8192
 SIZE_STEP = 1.5
 
 
@@ -69,22 +70,42 @@ def _band_start(band: int) -> int:
     return math.ceil(SIZE_STEP ** band)
 
 
+def _differing(size: int, band: int, percent: int) -> int:
+    """In how many shingles a set of ``size`` may differ from a linked one
+    within the band."""
+    return (size + _band_start(band + 1) - 1) * (100 - percent) // (100 + percent)
+
+
+@lru_cache
+def _segments(band: int, percent: int) -> int:
+    """So many segments that the band's largest and smallest sets both fill
+    more of them than may differ."""
+    least = -(-_band_start(band) * percent // 100)
+    wanted = 1.1 * _differing(least, band, percent) + 2
+    segments = 11 * _differing(_band_start(band + 1) - 1, band, percent) // 10 + 4
+    while segments * (1 - math.exp(-least / segments)) < min(wanted, 0.95 * least):
+        segments += 1 + segments // 16
+    return segments
+
+
 def segment_keys(values: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the segments of a set, such that any two different sets with
     a Jaccard share of ``percent`` or more have a hash in common.
 
     Segments are numbered per size band.  A set also takes part in the next
     band if a partner there could be linked with it.  If too few segments are
-    filled to be sure of a common one, another spread is added.
+    filled to be sure of a common one, another spread is added: of two linked
+    sets, the first to fill enough shares a segment with the other in that
+    spread.
     """
     n, out = len(values), []
     band = max(0, int(math.log(n, SIZE_STEP)) - 1)
     while _band_start(band + 1) <= n:
         band += 1
     while _band_start(band) * percent <= n * 100:
-        differing = 2 * (_band_start(band + 1) - 1) * (100 - percent) // (100 + percent)
-        segments, filled, spread = differing + differing // 10 + 3, 0, 0
-        while differing and filled <= differing:
+        differing, segments = _differing(n, band, percent), _segments(band, percent)
+        filled, spread = 0, 0
+        while 2 * _band_start(band + 1) * (100 - percent) >= 100 + percent and filled <= differing:
             spread += 1
             scattered = mix(values + np.uint64(spread * 1_000_003 + band))
             segment = scattered % np.uint64(segments)
@@ -169,20 +190,6 @@ def _bucket_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["u", "v"])
 
 
-def _shingle_rows(width: int):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in pieces(batch, "text"):
-                sets = shingle_sets(part["text"], width)
-                # a repeated doc_id may bring in another text
-                same = pa.array([set_id(s) == i for s, i in zip(sets, part["set_id"].to_pylist(), strict=True)],
-                                pa.bool_())
-                shingles = pa.array([s.tobytes() for s in sets], pa.binary())
-                yield pa.RecordBatch.from_arrays([part["set_id"], part["tiles"], shingles],
-                                                 ["set_id", "tiles", "shingles"]).filter(same)
-    return rows
-
-
 def tile_links(ids: list[int], sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect what is connected within one tile.
 
@@ -220,28 +227,27 @@ def tile_links(ids: list[int], sets: list[np.ndarray], sides: np.ndarray, percen
     return links
 
 
-def _tile_rows(percent: int):
-    def compared(rows: list) -> list[tuple[int, int]]:
-        seen = {(i, side): values for i, side, values in rows}
-        ids, sides = [i for i, _ in seen], np.array([s for _, s in seen])
-        return tile_links(ids, [np.frombuffer(v, np.uint64) for v in seen.values()], sides, percent)
+def _tile_rows(width: int, percent: int):
+    def links(sets: dict) -> pa.RecordBatch:
+        found = []
+        if len(sets) > 1:
+            sides = np.array([side for _, side in sets])
+            found = tile_links([i for i, _ in sets], list(sets.values()), sides, percent)
+        return pa.RecordBatch.from_pylist([{"u": u, "v": v} for u, v in found],
+                                          schema=pa.schema([("u", pa.int64()), ("v", pa.int64())]))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, held = None, []
-        schema = pa.schema([("u", pa.int64()), ("v", pa.int64())])
-
-        def done() -> pa.RecordBatch:
-            links = compared(held) if len(held) > 1 else []
-            return pa.RecordBatch.from_pylist([{"u": u, "v": v} for u, v in links], schema=schema)
-
+        tile, held = None, {}
         for batch in batches:
-            for t, i, side, values in zip(*(batch[c].to_pylist() for c in ("tile", "set_id", "side", "shingles")),
-                                          strict=True):
-                if t != tile:
-                    yield done()
-                    tile, held = t, []
-                held.append((i, side, values))
-        yield done()
+            for part in pieces(batch, "text"):
+                keys = zip(*(part[c].to_pylist() for c in ("tile", "set_id", "side")), strict=True)
+                for (t, i, side), values in zip(keys, shingle_sets(part["text"], width), strict=True):
+                    if t != tile:
+                        yield links(held)
+                        tile, held = t, {}
+                    if set_id(values) == i:  # a repeated doc_id may bring in another text
+                        held[i, side] = values
+        yield links(held)
     return rows
 
 
@@ -279,11 +285,13 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     text).
 
     Two documents are linked if they share ``percent`` or more of all distinct
-    shingles of ``width`` words that either has; ``component_id`` is the
+    shingles of ``width`` words that either has (70 at least); ``component_id`` is the
     smallest doc_id reachable over links.  A null, empty or blank text has no
     shingles and stays alone.  Rows without a doc_id get a null component and
     link nothing.  Repeated rows are kept.
     """
+    if not 70 <= percent <= 100:
+        raise ValueError("percent must be from 70 to 100")
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -299,11 +307,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     classes = stored(spark, classes)
     members = stored(spark, rough.join(classes, "set_id").select(
         "set_id", F.col("first_id").alias("doc_id"), "n_shingles", "rough"))
-    shingles = docs.join(_tiles(members, percent), "doc_id").mapInArrow(
-        _shingle_rows(width), "set_id long, tiles array<struct<tile:string,side:int>>, shingles binary")
-    tiles = shingles.select("set_id", "shingles", F.inline("tiles"))
+    tiles = docs.join(_tiles(members, percent), "doc_id").select("set_id", "text", F.inline("tiles"))
     links = (tiles.repartition(partitions, "tile").sortWithinPartitions("tile")
-             .mapInArrow(_tile_rows(percent), "u long, v long"))
+             .mapInArrow(_tile_rows(width, percent), "u long, v long"))
     linked = connected_components(links).withColumnRenamed("node", "set_id")
     named = linked.join(classes, "set_id").select("set_id", "component", "first_id")
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
