@@ -14,6 +14,8 @@ tables name it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from lading.plans import jobs as J
 from lading.plans.template import FREIGHT, freight_template
 from lading.session import shared_dir
 from lading.sources.files import read_table, spread
-from lading.sources.sinks import write_table
+from lading.sources.sinks import read_by_source, with_source_column, write_table, write_text_files
 from lading.streaming import loads as ST
 
 STORE = "file:/data/loads"
@@ -299,19 +301,28 @@ def conversion_summary(spark, d):
 
 
 def pdf_to_markdown_texts(spark, d):
-    """Conversion rows of the busiest source (no files are written here:
-    the store root is not writable from this entry point)."""
+    """Convert the busiest source and write its text files to the shared folder."""
     docs = _pdfs(spark, d)
     s = _busiest_source(docs)
-    return CV.convert_pdfs(docs, f"{PDF_ROOT}source={s}/", f"{TXT_ROOT}source={s}/", s)
+    return J.convert_source(docs, s, f"{PDF_ROOT}source={s}/", f"{TXT_ROOT}source={s}/",
+                            written_root=f"{shared_dir(spark, 'texts')}/source={s}/")
 
 
 def pdf_pages_to_plain_texts(spark, d):
-    return CV.pages_to_plain_texts(read_table(spark, d, "page_extracts"))
+    """Join the pages of every document and write the text files to the shared
+    folder.  Documents that failed are reported only."""
+    out = CV.pages_to_plain_texts(read_table(spark, d, "page_extracts"))
+    write_text_files(out, root=STORE, written_root=shared_dir(spark, "texts"))
+    return out
 
 
 def pdf_files_to_loads(spark, d):
-    return J.pdf_files_to_loads(_pdfs(spark, d), PDF_ROOT, TXT_ROOT, J.run_time())
+    """Write the loads of all readable PDFs to one table and the unreadable
+    files to another; read the loads back."""
+    docs, location = _pdfs(spark, d), shared_dir(spark, "loads")
+    write_table(EX.flatten_loads(J.pdf_files_to_loads(docs, PDF_ROOT, TXT_ROOT, J.run_time())), f"{location}/table")
+    write_table(CV.unreadable_files(docs), f"{location}/unreadable")
+    return EX.nest_loads(spark.read.parquet(f"{location}/table"))
 
 
 def pdf_markdown_real_decoder(spark, d):
@@ -348,24 +359,39 @@ def write_loads_table_schema_merge(spark, d):
     return EX.nest_loads(spark.read.parquet(location))
 
 
+def _partitioned_loads(spark, d) -> str:
+    """A copy of the stored loads table, partitioned by source."""
+    location = shared_dir(spark, "loads")
+    write_table(with_source_column(read_table(spark, d, "loads_snapshot")), location, partition_by=["source"])
+    return location
+
+
 def replace_source_partition(spark, d):
-    texts = _texts(spark, d)
+    """Extract the busiest source anew and replace its part of the loads table."""
+    texts, location = _texts(spark, d), _partitioned_loads(spark, d)
     s = _busiest_source(texts)
-    batch = J.loads_batch(J.text_files_of(texts, s), J.run_time())
-    table = EX.nest_loads(read_table(spark, d, "loads_snapshot"))
-    return J.replace_source_rows(table, batch, s)
+    J.replace_source(J.loads_batch(J.text_files_of(texts, s), J.run_time()), location, s)
+    return EX.nest_loads(read_by_source(spark, location))
 
 
 def merge_loads_by_file(spark, d):
+    """Extract all texts and merge them into the loads table by file."""
+    location = _partitioned_loads(spark, d)
     batch = J.loads_batch(J.text_files_of(_texts(spark, d)), J.run_time())
-    table = EX.nest_loads(read_table(spark, d, "loads_snapshot"))
-    return J.merge_by_file(table, batch)
+    J.merge_into_partitioned(spark, batch, location, shared_dir(spark, "staging"))
+    return EX.nest_loads(read_by_source(spark, location))
 
 
 def convert_extract_validate_source(spark, d):
-    docs = _pdfs(spark, d)
-    return J.pipeline_report(docs, read_table(spark, d, "expected_loads"), STORE,
-                             _busiest_source(docs), J.run_time())
+    """Run the whole job for the busiest source and show its stored report,
+    also when the job ends with a failed validation."""
+    docs, out = _pdfs(spark, d), shared_dir(spark, "job")
+    try:
+        J.run_pipeline(spark, docs, read_table(spark, d, "expected_loads"), STORE, _busiest_source(docs),
+                       f"{out}/loads", J.run_time(), f"{out}/report", written_base=out)
+    except VA.ValidationError as e:
+        logging.getLogger(__name__).warning("%s", e)
+    return spark.read.parquet(f"{out}/report")
 
 
 # ------------------------------------------------------------- streaming
@@ -396,12 +422,11 @@ def stream_latest_load_per_trip(spark, d):
 
 
 def stream_pdfs_to_texts(spark, d):
-    """Conversion rows of a PDF stream (text files are not written here:
-    the store root is not writable from this entry point)."""
+    """Convert PDFs as they arrive and write their text files to the shared folder."""
     docs = _pdfs(spark, d)
     path = _stream_path(d, "pdf_files")
     out = shared_dir(spark, "stream-pdfs")
     q = ST.start_pdfs_to_texts(ST.parquet_stream(spark, path, docs.schema), PDF_ROOT, TXT_ROOT,
-                               f"{out}/results", f"{out}/checkpoint", write_files=False)
+                               f"{out}/results", f"{out}/checkpoint", written_root=f"{out}/txt/")
     q.awaitTermination()
     return ST.conversion_results(spark, f"{out}/results")

@@ -257,11 +257,11 @@ def review_sample_by_source(texts: DataFrame, fraction: float = 0.01, seed: int
     pass keeps the files below a per-source threshold set a few standard
     deviations above the target, so only about ``f * n`` rows per source
     reach the ranking window; the smallest numbers then form the sample.
-    Files are extracted only after they are sampled.
+    Texts are read for the sampled files only.
     """
     u = (F.xxhash64(F.col("source_file"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))
          .cast("double") / float(1 << 53))
-    files = texts.select("source_file", "source", "text", u.alias("u"))
+    files = texts.select("source_file", "source", u.alias("u"))
     sizes = texts.groupBy("source").agg(F.count(F.lit(1)).alias("n")).select(
         "source",
         F.greatest(F.lit(1), F.round(F.col("n") * fraction)).cast("long").alias("k"),
@@ -276,7 +276,8 @@ def review_sample_by_source(texts: DataFrame, fraction: float = 0.01, seed: int
     picked = candidates.withColumn("rank", F.row_number().over(w)).where(
         F.col("rank") <= F.col("k")
     )
-    rec = extract_loads(picked.select("source_file", "source", "text"), template,
+    sampled = texts.join(picked.select("source_file", "source"), ["source_file", "source"], "left_semi")
+    rec = extract_loads(sampled.select("source_file", "source", "text"), template,
                         keep=("source_file", "source"))
     return rec.select("source_file", "source", "loadConfirmationNumber", "totalCarrierPay")
 

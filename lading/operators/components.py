@@ -41,7 +41,9 @@ def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
     around = links.union(links.select("v", "u")) if larger else links
     least = around.groupBy("u").agg(F.min("v").alias("m")).select(
         F.col("u").alias("at"), F.least("u", "m").alias("m"))
-    moved = around.join(least, F.col("u") == F.col("at"))
+    # the second key gives the join its own shuffle, in which Spark can split
+    # the rows of a node that has a large share of all neighbours
+    moved = around.join(least, (F.col("u") == F.col("at")) & (F.xxhash64("u") == F.xxhash64("at")))
     if larger:
         moved = moved.where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     else:

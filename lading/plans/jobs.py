@@ -17,10 +17,13 @@ from lading.operators.convert import (
     PAGE_TEXT, conversion_failures, convert_pdfs, select_pdfs, text_file_uri, mirror_path, decode,
 )
 from lading.operators.extract import RECORD_COLUMNS, extract_loads, flatten_loads, nest_loads
-from lading.operators.validate import ValidationError, validation_gate, validation_report
+from lading.operators.validate import assert_valid, validation_report
 from lading.plans.template import FREIGHT, Template
+from lading.session import stored
+from lading.sources.files import open_table
 from lading.sources.sinks import (
-    overwrite_partitions, with_source_column, write_table, write_text_files,
+    overwrite_partitions, overwrite_source, read_by_source, stored_schema, with_source_column,
+    write_table, write_text_files,
 )
 
 
@@ -65,15 +68,10 @@ def texts_to_loads_table(texts: DataFrame, location: str, processed_at: str,
     return {"files_read": seen.get["n"], "records_written": written.get["n"]}
 
 
-def replace_source_rows(table: DataFrame, batch: DataFrame, source: str) -> DataFrame:
-    """Rows of other sources unchanged (repeats kept) plus the new batch."""
-    keep = with_source_column(table).where(F.col("source") != source).drop("source")
-    return keep.unionByName(batch)
-
-
-def write_source_partition(batch: DataFrame, location: str) -> None:
-    """Replace only the batch's sources in a table partitioned by source."""
-    overwrite_partitions(with_source_column(flatten_loads(batch)), location, ["source"])
+def replace_source(batch: DataFrame, location: str, source: str) -> None:
+    """Replace one source's rows in a table partitioned by source.  None of its
+    earlier rows stay, even if the batch is empty; other sources aren't touched."""
+    overwrite_source(flatten_loads(batch), location, source)
 
 
 def merge_by_file(table: DataFrame, batch: DataFrame) -> DataFrame:
@@ -86,15 +84,20 @@ def merge_by_file(table: DataFrame, batch: DataFrame) -> DataFrame:
 def merge_into_partitioned(spark: SparkSession, batch: DataFrame, location: str,
                            staging: str) -> None:
     """Apply :func:`merge_by_file` to a source-partitioned Parquet table,
-    rewriting only the partitions the batch touches.  The merged partitions
-    are staged first, because Spark cannot overwrite a path it is reading;
-    a rerun after a stop recomputes the same partitions."""
-    flat = with_source_column(flatten_loads(batch))
-    touched = flat.select("source").distinct()
-    old = spark.read.parquet(location).join(touched, "source", "left_semi")
-    merged = old.join(flat.select("source_file"), "source_file", "left_anti").unionByName(flat)
-    merged.write.mode("overwrite").partitionBy("source").parquet(staging)
-    overwrite_partitions(spark.read.parquet(staging), location, ["source"])
+    rewriting only the partitions the batch touches.
+
+    The merged partitions are staged first, because Spark cannot overwrite a
+    path it is reading.  ``staging`` belongs to this merge alone.  If a run
+    stops, repeat it with the same folder: once staging is complete, a rerun
+    only copies it and does not read the table, which may lack a partition.
+    """
+    rows, complete = f"{staging}/rows", f"{staging}/complete"
+    if stored_schema(spark, complete) is None:
+        flat = with_source_column(flatten_loads(batch))
+        old = read_by_source(spark, location).join(flat.select("source").distinct(), "source", "left_semi")
+        merge_by_file(old, flat).write.mode("overwrite").partitionBy("source").parquet(rows)
+        spark.range(1).write.mode("overwrite").parquet(complete)
+    overwrite_partitions(read_by_source(spark, rows), location, ["source"])
 
 
 def with_schema_merge(batch: DataFrame, extra: dict[str, str]) -> DataFrame:
@@ -119,61 +122,50 @@ def pdf_files_to_loads(docs: DataFrame, in_root: str, out_root: str, processed_a
 
 
 def convert_source(docs: DataFrame, source: str, in_root: str, out_root: str,
-                   decoder=PAGE_TEXT, write: bool = True, require_any: bool = True) -> DataFrame:
+                   decoder=PAGE_TEXT, written_root: str | None = None) -> DataFrame:
     """Convert one source's PDFs, write the text files and return the
-    conversion rows.  Raises :class:`NoFilesConverted` when no file
-    converted and ``require_any`` is set."""
-    result = convert_pdfs(docs, in_root, out_root, source, decoder).persist()
-    if write:
-        write_text_files(result.where(F.col("error").isNull()))
-    if require_any and result.where(F.col("error").isNull()).isEmpty():
-        n_failed = result.count()
-        result.unpersist()
-        raise NoFilesConverted(f"no PDF of source {source} converted ({n_failed} failed)")
+    conversion rows, failures included.  Raises :class:`NoFilesConverted` when
+    no file converted.
+
+    ``text_path`` names files under ``out_root``; ``written_root`` is where
+    they are written if that is another folder."""
+    result = stored(docs.sparkSession, convert_pdfs(docs, in_root, out_root, source, decoder))
+    if result.where(F.col("error").isNull()).isEmpty():
+        raise NoFilesConverted(f"no PDF of source {source} converted ({result.count()} failed)")
+    write_text_files(result, root=out_root, written_root=written_root or out_root)
     return result
 
 
 def run_pipeline(spark: SparkSession, docs: DataFrame, truth: DataFrame, base: str,
-                 source: str, table_location: str, processed_at: str,
-                 template: Template = FREIGHT, decoder=PAGE_TEXT) -> DataFrame:
+                 source: str, table: str, processed_at: str, report: str,
+                 template: Template = FREIGHT, decoder=PAGE_TEXT,
+                 written_base: str | None = None) -> DataFrame:
     """Convert, extract, write and validate one source, stopping at the first
-    failed step.  The table is written before it is validated, so it exists
-    even when validation fails.  Returns the validation report."""
-    from lading.sources.files import scan_texts
-
-    base = base.rstrip("/")
-    in_root, out_root = f"{base}/pdf/source={source}/", f"{base}/txt/source={source}/"
-    convert_source(docs, source, in_root, out_root, decoder)
-    texts = scan_texts(spark, out_root, recursive=True)
-    texts_to_loads_table(texts, table_location, processed_at, template=template)
-    table = spark.read.parquet(table_location)
-    prefix = text_file_uri(F.lit(out_root))
-    report = validation_report(table, truth.where(F.col("source_file").startswith(prefix)))
-    report = report.persist()
-    gate = validation_gate(report).first()
-    if not gate["passed"]:
-        raise ValidationError(f"Validation failed for {gate['n_failed']} fields")
-    return report
-
-
-def pipeline_report(docs: DataFrame, truth: DataFrame, base: str, source: str,
-                    processed_at: str, template: Template = FREIGHT,
-                    decoder=PAGE_TEXT) -> DataFrame:
-    """The report :func:`run_pipeline` returns for ``source`` under ``base``,
-    computed without writing files: conversion, extraction and validation in
-    one plan."""
+    failed step.
+
+    Only texts that this run converted are extracted, not files that earlier
+    runs left.  The loads table and then the validation report (``table`` and
+    ``report``: paths or catalog names) are written before the outcome is
+    judged, so both exist when :class:`ValidationError` is raised.  Returns the
+    report.  Files are named under ``base`` and written there, or under
+    ``written_base``."""
     base = base.rstrip("/")
     in_root, out_root = f"{base}/pdf/source={source}/", f"{base}/txt/source={source}/"
-    records = pdf_files_to_loads(select_pdfs(docs, source), in_root, out_root, processed_at,
-                                 template, decoder)
-    table = flatten_loads(records)
-    prefix = text_file_uri(F.lit(out_root))
-    return validation_report(table, truth.where(F.col("source_file").startswith(prefix)))
+    written_root = f"{(written_base or base).rstrip('/')}/txt/source={source}/"
+    converted = convert_source(docs, source, in_root, out_root, decoder, written_root)
+    texts = converted.where(F.col("error").isNull()).select(
+        text_file_uri(F.col("text_path")).alias("source_file"), "text")
+    texts_to_loads_table(texts, table, processed_at, template=template)
+    expected = truth.where(F.col("source_file").startswith(text_file_uri(F.lit(out_root))))
+    write_table(validation_report(open_table(spark, table), expected), report, merge_schema=False)
+    found = open_table(spark, report)
+    assert_valid(found)
+    return found
 
 
 __all__ = [
     "NoFilesConverted", "run_time", "text_files_of", "loads_batch", "texts_to_loads_table",
-    "replace_source_rows", "write_source_partition", "merge_by_file", "merge_into_partitioned",
+    "replace_source", "merge_by_file", "merge_into_partitioned",
     "with_schema_merge", "pdf_files_to_loads", "convert_source", "run_pipeline",
-    "pipeline_report", "conversion_failures", "nest_loads", "RECORD_COLUMNS",
+    "conversion_failures", "nest_loads", "RECORD_COLUMNS",
 ]

@@ -30,9 +30,9 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return df.repartition(partitions) if partitions else df
 
 
-def catalog_table(spark: SparkSession, name: str) -> DataFrame:
-    """A table registered in the session catalog."""
-    return spark.table(name)
+def open_table(spark: SparkSession, target: str) -> DataFrame:
+    """A Parquet table at a path, or a catalog table (a name without a slash)."""
+    return spark.read.parquet(target) if "/" in target else spark.table(target)
 
 
 def file_uri(path_col) -> F.Column:

@@ -8,81 +8,108 @@ instead of leaving a partial one, and files the run does not name are never
 touched.
 
 ``write_table`` overwrites a table and admits new columns while keeping the
-old columns in the schema.
+old columns in the schema.  Tables partitioned by source can have single
+sources replaced.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lading.session import ship_package
 
 
+class PathCollision(ValueError):
+    """Raised when two texts would be written to the same file."""
+
+
 def _fs_and_path(uri: str):
     from pyarrow import fs
 
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
     if "://" in uri:
-        return fs.FileSystem.from_uri(uri)
+        # only the store is parsed as a URI: file names may hold spaces or %
+        scheme, rest = uri.split("://", 1)
+        host, _, path = rest.partition("/")
+        filesystem, root = fs.FileSystem.from_uri(f"{scheme}://{host}/")
+        return filesystem, f"{root.rstrip('/')}/{path}"
     return fs.LocalFileSystem(), uri
 
 
-def _write_partition(rows, path_col: str, text_col: str):
+def _write_partition(rows):
     for row in rows:
-        path, text = row[path_col], row[text_col]
-        if path is None or text is None:
-            continue
-        filesystem, target = _fs_and_path(path)
+        filesystem, target = _fs_and_path(row["path"])
         folder = os.path.dirname(target)
         filesystem.create_dir(folder, recursive=True)
         tmp = f"{folder}/.{os.path.basename(target)}.{uuid.uuid4().hex}.tmp"
         with filesystem.open_output_stream(tmp) as out:
-            out.write(text.encode("utf-8"))
+            out.write(row["text"].encode("utf-8"))
         filesystem.move(tmp, target)
 
 
-def write_text_files(df: DataFrame, path_col: str = "text_path", text_col: str = "text") -> None:
+def write_text_files(df: DataFrame, path_col: str = "text_path", text_col: str = "text",
+                     root: str = "", written_root: str = "") -> None:
     """Write each row's text as a UTF-8 file at its path; rows with a null
-    path or text are skipped.  Folders are created as needed."""
+    path or text are skipped.  Folders are created as needed.
+
+    Paths that begin with ``root`` are written below ``written_root`` instead.
+    If two different texts have the same path, :class:`PathCollision` is
+    raised and nothing is written.
+    """
+    path = F.col(path_col)
+    moved = F.when(path.startswith(root), F.concat(F.lit(written_root), F.substr(path, F.lit(len(root) + 1))))
+    files = df.select(F.coalesce(moved, path).alias("path"), F.col(text_col).alias("text")).where(
+        "path is not null and text is not null")
+    hashed = F.xxhash64("text")
+    clash = files.groupBy("path").agg(F.min(hashed).alias("a"), F.max(hashed).alias("b")).where("a != b").first()
+    if clash:
+        raise PathCollision(f"different texts for {clash['path']}")
     ship_package(df.sparkSession)
-    df.select(path_col, text_col).foreachPartition(
-        lambda rows: _write_partition(rows, path_col, text_col)
-    )
+    files.foreachPartition(_write_partition)
 
 
-def table_exists(spark: SparkSession, location: str) -> bool:
+def stored_schema(spark: SparkSession, target: str, fmt: str = "parquet") -> StructType | None:
+    """The schema of the table at a path or of that name; None if there is none."""
+    if "/" not in target:
+        return spark.table(target).schema if spark.catalog.tableExists(target) else None
     try:
-        spark.read.parquet(location).schema
-        return True
-    except Exception:
-        return False
+        return spark.read.format(fmt).load(target).schema
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "DELTA_TABLE_NOT_FOUND"):
+            return None
+        raise
 
 
-def write_table(df: DataFrame, location: str, fmt: str = "parquet", merge_schema: bool = True,
+def write_table(df: DataFrame, target: str, fmt: str = "parquet", merge_schema: bool = True,
                 partition_by: list[str] | None = None) -> None:
-    """Replace every row of the table at ``location``.
+    """Replace every row of a table: a path, or the name of a catalog table
+    (a target without a slash).
 
     With ``merge_schema`` the old table's columns stay in the schema (first,
     in their order, null where the new rows lack them) and new columns are
     appended.  A Delta table overwrites atomically; a Parquet overwrite is
     not atomic.
     """
-    spark = df.sparkSession
-    if merge_schema and table_exists(spark, location):
-        old_schema = spark.read.format(fmt).load(location).schema
-        empty_old = spark.createDataFrame([], old_schema)
-        df = empty_old.unionByName(df, allowMissingColumns=True)
+    old = stored_schema(df.sparkSession, target, fmt) if merge_schema else None
+    if old is not None:
+        df = df.sparkSession.createDataFrame([], old).unionByName(df, allowMissingColumns=True)
     writer = df.write.format(fmt).mode("overwrite")
     if fmt == "delta":
         writer = writer.option("mergeSchema", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(location)
+    if "/" in target:
+        writer.save(target)
+    else:
+        writer.saveAsTable(target)
 
 
 def overwrite_partitions(df: DataFrame, location: str, partition_by: list[str],
@@ -92,7 +119,24 @@ def overwrite_partitions(df: DataFrame, location: str, partition_by: list[str],
      .option("partitionOverwriteMode", "dynamic").save(location))
 
 
+def overwrite_source(df: DataFrame, location: str, source: str) -> None:
+    """Replace one source of a Parquet table partitioned by ``source`` with
+    ``df``, also if that has no rows."""
+    # characters that partition folders hold percent-encoded
+    name = re.sub(r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", source)
+    df.drop("source").write.mode("overwrite").parquet(
+        f"{location.rstrip('/')}/source={name or '__HIVE_DEFAULT_PARTITION__'}")
+
+
+def read_by_source(spark: SparkSession, location: str) -> DataFrame:
+    """A Parquet table partitioned by ``source``, whose names stay text even
+    if all of them look like numbers."""
+    fields = [f for f in spark.read.parquet(location).schema if f.name != "source"]
+    table = spark.read.schema(StructType([*fields, StructField("source", StringType())])).parquet(location)
+    return table.fillna("", "source")
+
+
 def with_source_column(df: DataFrame) -> DataFrame:
     """Add the ``source`` named by the ``source=<name>`` folder of
     ``source_file``: the partition column of a loads table."""
-    return df.withColumn("source", F.regexp_extract("source_file", r"/source=([^/]+)/", 1))
+    return df.withColumn("source", F.coalesce(F.regexp_extract("source_file", r"/source=([^/]+)/", 1), F.lit("")))

@@ -126,17 +126,17 @@ def latest_load_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def start_pdfs_to_texts(docs: DataFrame, in_root: str, out_root: str, results_path: str,
-                        checkpoint: str, decoder=PAGE_TEXT, write_files: bool = True,
+                        checkpoint: str, decoder=PAGE_TEXT, written_root: str | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Convert PDFs as they land: write their text files and record every
     conversion row (failures included) per micro-batch.  A batch without any
-    success does not stop the stream."""
+    success does not stop the stream.  Texts are written under
+    ``written_root`` if that is not ``out_root``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = convert_pdfs(batch, in_root, out_root, None, decoder).persist()
         try:
-            if write_files:
-                write_text_files(rows.where(F.col("error").isNull()))
+            write_text_files(rows, root=out_root, written_root=written_root or out_root)
             rows.write.mode("overwrite").parquet(f"{results_path}/batch_id={batch_id}")
         finally:
             rows.unpersist()
