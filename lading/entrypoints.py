@@ -371,7 +371,7 @@ def replace_source_partition(spark, d):
     texts, location = _texts(spark, d), _partitioned_loads(spark, d)
     s = _busiest_source(texts)
     J.replace_source(J.loads_batch(J.text_files_of(texts, s), J.run_time()), location, s)
-    return EX.nest_loads(read_by_source(spark, location))
+    return EX.nest_loads(read_by_source(spark, location).drop("source"))
 
 
 def merge_loads_by_file(spark, d):
@@ -379,7 +379,7 @@ def merge_loads_by_file(spark, d):
     location = _partitioned_loads(spark, d)
     batch = J.loads_batch(J.text_files_of(_texts(spark, d)), J.run_time())
     J.merge_into_partitioned(spark, batch, location, shared_dir(spark, "staging"))
-    return EX.nest_loads(read_by_source(spark, location))
+    return EX.nest_loads(read_by_source(spark, location).drop("source"))
 
 
 def convert_extract_validate_source(spark, d):
