@@ -1,7 +1,7 @@
 """Document fingerprints as hash trees over sections, paragraphs and spans.
 
 A text's sections are parted by blank lines, their paragraphs by line ends, and
-a paragraph's spans end with a sentence or after 80 characters.  Every node is
+a paragraph's spans end with a sentence or after 24 characters.  Every node is
 the hash of its children's hashes, so equal roots mean equal texts, and where
 two roots differ, following the differing branches leads to the edits.
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: White space stays with the span before it, so the spans make up the text.
-_SPAN = r"(?s).{1,80}?[.!?]+\s+|.{1,80}"
+_SPAN = r"(?s).{1,24}?[.!?]+\s+|.{1,24}"
 #: Hex digits of a span's hash that the written fingerprint keeps.
 SHORT = 10
 
