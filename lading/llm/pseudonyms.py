@@ -18,22 +18,44 @@ date      a day of the calendar, as 2024-02-29,  layout, hundred years from
 email     an @ between a name and a domain       domain, letters stay letters
 ========  =====================================  ================================
 
+Values may stand side by side: one ends where the next begins, and a card number
+is found among other numbers, too.
+
 All of it is column expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+_EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+_IP = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
+_DATE = r"\d{4}-\d{2}-\d{2}(?!\d)|\d{2}\.\d{2}\.\d{4}(?!\d)|\d{2}/\d{2}/\d{4}(?!\d)"
+_GROUPED = r"\d{4}[ -](?:\d{4}[ -]\d{4}[ -]\d|\d{6}[ -]\d{4})"
 _FORMS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "ip": r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "date": r"\d{4}-\d{2}-\d{2}(?!\d)|\d{2}\.\d{2}\.\d{4}(?!\d)|\d{2}/\d{2}/\d{4}(?!\d)",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
-    "card": r"\d(?:[ -]?\d){12,18}(?!\d)",
+    "email": _EMAIL,
+    "ip": _IP,
+    "date": _DATE,
+    "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|"
+             rf"\+\d{{1,3}}[ .-]?\d{{2,4}}(?:(?:[.-]| (?!{_EMAIL}|{_IP}|{_DATE}|{_GROUPED}))?\d{{2,4}}){{2,3}}(?!\d)",
+    # all numbers in a row; _cards looks for the card numbers among them
+    "card": rf"(?=\d(?:[ -]?\d){{12}})\d++(?:(?:-| (?!{_EMAIL}|{_IP}|{_DATE}))\d++)*+",
 }
+#: How card numbers are written.  Where two begin at one place, the first counts:
+#: only some issuers' numbers, from 50, 56 to 58 and 6, often have more than 16 digits.
+_LAYOUTS = [
+    r"\d{13,19}",
+    r"(?=5[0678]|6)\d{4}(?<s>[ -])(?:\d{4}\k<s>){3}\d{1,3}",
+    r"\d{4}(?<s>[ -])(?:\d{4}\k<s>){2}\d{4}",
+    r"\d{4}(?<s>[ -])(?:\d{4}\k<s>){2,3}\d{1,3}",
+    r"\d{4}(?<s>[ -])\d{6}\k<s>\d{4,5}",
+    r"\d{4}(?<s>[ -])\d{3}\k<s>\d{3}\k<s>\d{3}",
+    r"\d{6}(?<s>[ -])\d{13}",
+]
 #: A match doesn't start inside a word, number or address.
 _ANY = r"(?<![A-Za-z0-9._%+-])(?:" + "|".join(f"(?:{p})" for p in _FORMS.values()) + ")"
 
@@ -104,12 +126,35 @@ def check_digit(payload: Column) -> Column:
     return ((10 - F.aggregate(each, F.lit(0), add) % 10) % 10).cast("string")
 
 
+def _replaced(text: Column, pattern: Column, new: Callable[[Column], Column]) -> Column:
+    """``text`` with ``new`` of each match in the match's place."""
+    found = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), new)
+    between = F.split(text, pattern, -1)
+    return F.array_join(F.flatten(F.zip_with(between, found, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+
+
+def _is_card(value: Column) -> Column:
+    digits = _digits(value)
+    return check_digit(F.substr(digits, F.lit(1), F.length(digits) - 1)) == F.right(digits, F.lit(1))
+
+
 def _card(value: Column, key: str) -> Column:
     digits = _digits(value)
-    payload = F.substr(digits, F.lit(1), F.length(digits) - 1)
-    new = permuted_text(payload, f"{key}|card")
-    return F.when(check_digit(payload) == F.right(digits, F.lit(1)),
-                  _in_layout(value, F.concat(new, check_digit(new)))).otherwise(value)
+    new = permuted_text(F.substr(digits, F.lit(1), F.length(digits) - 1), f"{key}|card")
+    return _in_layout(value, F.concat(new, check_digit(new)))
+
+
+def _cards(value: Column, key: str) -> Column:
+    """A row of numbers with the card numbers among them replaced.  If it has
+    none in a usual layout, the whole row may be one."""
+    # looking ahead finds numbers that overlap, so a wrong one hides none
+    written = F.flatten(F.array(*[
+        F.regexp_extract_all(value, F.lit(rf"(?<!\d)(?=({layout})(?!\d))"), F.lit(1)) for layout in _LAYOUTS]))
+    right = F.array_join(F.filter(written, _is_card), "|")
+    whole = value.rlike(r"^\d(?:[ -]?\d){12,18}$") & _is_card(value)
+    return F.transform(F.array(right), lambda cards: F.when(cards != "", _replaced(
+        value, F.concat(F.lit(r"(?<!\d)(?:"), cards, F.lit(r")(?!\d)")), lambda v: _card(v, key))).when(
+            whole, _card(value, key)).otherwise(value))[0]
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -153,7 +198,7 @@ def _email(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that has one of the formats; a value that
     fails its format's test is returned as it is."""
-    kinds = {"email": _email, "ip": _ip, "date": _date, "phone": _phone, "card": _card}
+    kinds = {"email": _email, "ip": _ip, "date": _date, "phone": _phone, "card": _cards}
     out = None
     for kind, replace in kinds.items():
         matches = value.rlike(f"^(?:{_FORMS[kind]})$")
@@ -170,8 +215,5 @@ def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     if not key:
         raise ValueError("pseudonyms need a key")
     text = F.col(f"`{column}`")
-    found = F.regexp_extract_all(text, F.lit(_ANY), F.lit(0))
-    new = F.transform(found, lambda v: pseudonym(v, key))
-    between = F.split(text, _ANY, -1)
-    joined = F.array_join(F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+    joined = _replaced(text, F.lit(_ANY), lambda v: pseudonym(v, key))
     return docs.withColumn(column, F.when(text.rlike("[0-9@]") & text.rlike(_ANY), joined).otherwise(text))

@@ -188,6 +188,24 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert tuple(numbers.agg(F.countDistinct("x"), F.min("x"), F.max("x")).first()) == (36525, 0, 36524)
 
 
+def test_pseudonyms_side_by_side(spark):
+    # made-up numbers that only have right check digits
+    card, grouped, amex = "4539148803436467", "4539 1488 0343 6467", "3782 822463 10005"
+    ip, date, phone, mail = "190.137.223.204", "29.02.2024", "+49 30 1234567", "77@mail.example.com"
+    alone = [card, grouped, amex, ip, date, phone, mail, "6212 3456 7890 1234 569"]
+    beside = [(c, other) for c in (card, grouped, amex) for other in ("123", "12/27", "7 8 9")]
+    both = [(a, b) for a in alone[:7] for b in alone[:7]]
+    texts = alone + [f"{c} {o}" for c, o in beside] + [f"{o} {c}" for c, o in beside] + [f"{a} {b}" for a, b in both]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {texts[i]: r["text"] for i, r in rows(pseudonymise(df, "k")).items()}
+    assert all(got[x] != x for x in alone)
+    assert got[grouped].replace(" ", "") == got[card]
+    for c, other in beside:
+        assert got[f"{c} {other}"] == f"{got[c]} {other}" and got[f"{other} {c}"] == f"{other} {got[c]}"
+    for a, b in both:
+        assert got[f"{a} {b}"] == f"{got[a]} {got[b]}"
+
+
 def test_trees_find_edits(spark):
     a = "First one. Second one.\nA line.\n\nNext part.\nIts end."
     df = spark.createDataFrame([(a, a.replace("Its", "The")), (a, a), ("", None)], "a string, b string")
