@@ -1,12 +1,10 @@
 """Near-duplicate texts and carrier identity clusters.
 
-Near duplicates use MinHash signatures with LSH banding: every text gets
-``bands * rows`` minimum hashes of its 5-token shingles, files whose
-signatures agree on a whole band become candidates, and every candidate pair
-is verified with the exact Jaccard similarity of the shingle sets.  Within a
-band bucket each file is paired with the bucket's lowest file only, so a
-bucket of many identical texts yields a linear number of candidates rather
-than all pairs.
+Near duplicates: files with the same set of 5-token shingles form a class.
+Every class gets ``bands * rows`` minimum hashes of its shingles (MinHash), and
+classes that agree on a whole band share a bucket.  All pairs in a bucket are
+compared with the exact Jaccard similarity of their shingle sets.  Large buckets
+are cut into tiles, each of which compares two parts, so no task gets a whole one.
 
 Carrier clusters are the connected components of the graph linking MC
 numbers to shared name and phone keys, found by min-label propagation with
@@ -16,7 +14,7 @@ with reliable checkpoints every iteration.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lading.functions.regex import S
@@ -27,6 +25,7 @@ from lading.operators.components import connected_components
 from lading.session import stored
 
 SHINGLE_TOKENS = 5
+TILE_ROWS = 1024
 
 
 def shingle_sets(texts: DataFrame, template: Template = FREIGHT, k: int = SHINGLE_TOKENS) -> DataFrame:
@@ -43,15 +42,54 @@ def shingle_sets(texts: DataFrame, template: Template = FREIGHT, k: int = SHINGL
     return toks.select("source_file", F.array_distinct(sh).alias("shingles"))
 
 
-def band_keys(shingles: DataFrame, bands: int, rows: int) -> DataFrame:
-    """``(source_file, band, key)``: MinHash signatures, hashed by band.  A
-    file's minimums are taken within its row, so nothing is shuffled."""
+def band_keys(bands: int, rows: int) -> Column:
+    """MinHash signatures of the column ``shingles``, hashed by band.  The
+    minimums are taken within the row, so nothing is shuffled."""
     def least(seed: int):
         return F.array_min(F.transform("shingles", lambda s: F.xxhash64(s, F.lit(seed))))
 
-    keys = [F.struct(F.lit(b).alias("band"), F.xxhash64(*[least(b * rows + j) for j in range(rows)]).alias("key"))
-            for b in range(bands)]
-    return shingles.select("source_file", F.inline(F.array(*keys)))
+    return F.array(*[F.xxhash64(*[least(b * rows + j) for j in range(rows)]) for b in range(bands)])
+
+
+def _tiled(members: DataFrame, bucket: list[str], item: str) -> DataFrame:
+    """``members`` with ``part``, ``x`` and ``y``: one row for each tile of its
+    bucket that a member takes part in.  Tile (x, y) compares parts x and y;
+    members without a partner are left out."""
+    parts = members.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        *bucket, F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("parts"))
+    own = members.join(parts, bucket).withColumn("part", F.pmod(F.xxhash64(item), F.col("parts")).cast("int"))
+    return own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        *members.columns, "part", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"))
+
+
+def _tile_pairs(tiled: DataFrame, bucket: list[str], item: str) -> DataFrame:
+    """Every pair of a bucket's members once, as columns ``a`` and ``b``."""
+    rest = [c for c in tiled.columns if c not in (*bucket, "x", "y")]
+    a, b = (tiled.select(*bucket, "x", "y", F.struct(*rest).alias(side)) for side in "ab")
+    return a.join(b, [*bucket, "x", "y"]).where(
+        ((F.col("x") < F.col("y")) & (F.col("a.part") < F.col("b.part")))
+        | ((F.col("x") == F.col("y")) & (F.col(f"a.{item}") < F.col(f"b.{item}"))))
+
+
+def similar_classes(texts: DataFrame, threshold: float = 0.9, bands: int = 12, rows: int = 10,
+                    template: Template = FREIGHT) -> tuple[DataFrame, DataFrame]:
+    """``(source_file, set_id)``, the class of every file, and ``(set_a, set_b,
+    jaccard)``, the pairs of different classes that are at least ``threshold``
+    alike.  Both stay small where many files are copies of each other."""
+    spark = texts.sparkSession
+    sets = stored(spark, shingle_sets(texts, template).withColumn("set_id", F.xxhash64(F.array_sort("shingles"))))
+    members = sets.select("source_file", "set_id").distinct()
+    classes = stored(spark, sets.dropDuplicates(["set_id"]).select(
+        "set_id", "shingles", band_keys(bands, rows).alias("keys")))
+    buckets = classes.select("set_id", "keys", F.posexplode("keys").alias("band", "key"))
+    tiled = _tiled(buckets, ["band", "key"], "set_id").join(classes.select("set_id", "shingles"), "set_id")
+    # a pair counts in the first band that it shares
+    shared = F.array_position(F.zip_with("a.keys", "b.keys", lambda a, b: a == b), True) == F.col("band") + 1
+    both = F.size(F.array_intersect("a.shingles", "b.shingles"))
+    jaccard = both / (F.size("a.shingles") + F.size("b.shingles") - both)
+    links = _tile_pairs(tiled, ["band", "key"], "set_id").where(shared).select(
+        F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"), jaccard.cast("double").alias("jaccard"))
+    return members, links.where(F.col("jaccard") >= threshold)
 
 
 def near_duplicate_texts(texts: DataFrame, threshold: float = 0.9, bands: int = 12,
@@ -59,31 +97,24 @@ def near_duplicate_texts(texts: DataFrame, threshold: float = 0.9, bands: int =
     """Pairs ``(file_a, file_b, jaccard)`` with ``file_a < file_b`` whose
     shingle Jaccard similarity is at least ``threshold``.
 
-    With 12 bands of 10 hashes a pair at similarity 0.9 becomes a candidate
-    with probability 0.994 and one at 0.5 with probability 0.01.
+    With 12 bands of 10 hashes a pair at similarity 0.9 is found with
+    probability 0.994, and copies always.  ``m`` copies are ``m * (m - 1) / 2``
+    pairs; ``similar_classes`` tells the same in fewer rows.
     """
-    # both tables are read twice below
-    sets = stored(texts.sparkSession, shingle_sets(texts, template))
-    members = stored(texts.sparkSession, band_keys(sets, bands, rows))
-    # another leader in each band, so that a group's files meet in several pairs
-    leaders = members.groupBy("band", "key").agg(
-        F.min_by("source_file", F.xxhash64("source_file", "band")).alias("leader"), F.count(F.lit(1)).alias("n")
-    ).where(F.col("n") >= 2)
-    cands = (
-        members.join(leaders.drop("n"), ["band", "key"])
-        .where(F.col("source_file") != F.col("leader"))
-        .select(F.least("leader", "source_file").alias("file_a"),
-                F.greatest("leader", "source_file").alias("file_b"))
-        .distinct()
-    )
-    a = sets.select(F.col("source_file").alias("file_a"), F.col("shingles").alias("sa"))
-    b = sets.select(F.col("source_file").alias("file_b"), F.col("shingles").alias("sb"))
-    scored = cands.join(a, "file_a").join(b, "file_b").select(
-        "file_a", "file_b",
-        (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb")))
-        .cast("double").alias("jaccard"),
-    )
-    return scored.where(F.col("jaccard") >= threshold)
+    members, links = similar_classes(texts, threshold, bands, rows, template)
+    members = stored(texts.sparkSession, members)
+    copies = _tile_pairs(_tiled(members, ["set_id"], "source_file"), ["set_id"], "source_file").select(
+        F.col("a.source_file").alias("f"), F.col("b.source_file").alias("g"), F.lit(1.0).alias("jaccard"))
+    # the second class comes in parts, so that two large classes meet in several tasks
+    sizes = members.groupBy("set_id").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).cast("int").alias("parts"))
+    parted = members.join(sizes, "set_id").select(
+        F.col("set_id").alias("set_b"), F.col("source_file").alias("g"),
+        F.pmod(F.xxhash64("source_file"), F.col("parts")).cast("int").alias("part"))
+    across = (links.join(sizes.withColumnRenamed("set_id", "set_b"), "set_b")
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .join(members.select(F.col("set_id").alias("set_a"), F.col("source_file").alias("f")), "set_a")
+              .join(parted, ["set_b", "part"]).where("f != g").select("f", "g", "jaccard"))
+    return copies.union(across).select(F.least("f", "g").alias("file_a"), F.greatest("f", "g").alias("file_b"), "jaccard")
 
 
 def carrier_links(records: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ Texts and file names are made up for the tests.
 from __future__ import annotations
 
 import collections
+import itertools
 import os
 import time
 from decimal import Decimal
 
 from lading.operators import analytics as A
+from lading.operators import similarity
 from lading.operators.extract import extract_loads, with_normalized
 from lading.operators.similarity import carrier_identity_clusters, near_duplicate_texts
 from lading.sources.files import read_table
@@ -174,3 +176,15 @@ def test_clusters_and_near_duplicates(spark, data_dir):
         sa, sb = shingles[a], shingles[b]
         exact = len(sa & sb) / len(sa | sb)
         assert exact >= 0.8 and abs(j - exact) <= 0.1
+
+
+def test_all_pairs_of_many_copies_and_revisions(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "TILE_ROWS", 16)  # several tiles
+    # made-up texts: 60 copies, 2 of which end otherwise, and 40 revisions of another text
+    copied, revised = (" ".join(f"{w}{i}" for i in range(300)) for w in ("copied", "revised"))
+    texts = {f"c{i:02}": copied + " x" * (i < 2) for i in range(60)} | {f"r{i:02}": f"{revised} v{i}" for i in range(40)}
+    df = spark.createDataFrame(list(texts.items()), "source_file string, text string")
+    got = [(r["file_a"], r["file_b"]) for r in near_duplicate_texts(df).collect()]
+    assert sorted(got) == [(a, b) for a, b in itertools.combinations(sorted(texts), 2) if a[0] == b[0]]
+    members, links = similarity.similar_classes(df)
+    assert members.count() == 100 and links.count() == 1 + 40 * 39 // 2
