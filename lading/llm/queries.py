@@ -15,10 +15,13 @@ from lading.llm import merkle
 from lading.llm.hash_ring import assign_shards
 from lading.llm.jaccard_join import similar_groups
 from lading.llm.language_id import identify_languages, learn_languages, vocabulary_pieces
+from lading.llm.lexical_search import search
 from lading.llm.packing import pack_documents
 from lading.llm.perspectives import rotate_perspectives
+from lading.llm.phrase_counts import phrase_collocations
 from lading.llm.phrase_index import contamination
 from lading.llm.pseudonyms import pseudonymise
+from lading.llm.quality_rules import filter_quality
 from lading.llm.token_codes import read_token_documents, write_token_files
 from lading.llm.toxicity import learn_toxicity, score_toxicity
 from lading.session import shared_dir, stored
@@ -142,3 +145,18 @@ def shards(spark: SparkSession, tables: str) -> DataFrame:
 def perspectives(spark: SparkSession, tables: str) -> DataFrame:
     """Every conversation from each participant's point of view."""
     return rotate_perspectives(read_table(spark, tables, "conversations").withColumnRenamed("role", "speaker"))
+
+
+def search_results(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 strongest fixed phrases of two and three words in each language."""
+    return phrase_collocations(read_table(spark, tables, "documents"))
+
+
+def quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents are good enough to train on, and the counts behind it."""
+    return filter_quality(read_table(spark, tables, "documents"))
