@@ -21,16 +21,23 @@ from pyspark.sql import functions as F
 
 from lading.functions import text as TX
 from lading.operators import analytics as A
+from lading.operators import brokers as B
 from lading.operators import convert as CV
 from lading.operators import extract as EX
 from lading.operators import similarity as SIM
 from lading.operators import validate as VA
+from lading.operators import whole_loads as W
+from lading.operators.carrier_sheets import carrier_near_misses
 from lading.operators.layout import classify_layouts
 from lading.plans import jobs as J
+from lading.plans import upkeep as U
 from lading.plans.template import FREIGHT, freight_template
-from lading.session import shared_dir
+from lading.session import shared_dir, stored
 from lading.sources.files import read_table, spread
-from lading.sources.sinks import read_by_source, with_source_column, write_table, write_text_files
+from lading.sources.sinks import (
+    read_by_source, read_partitioned, with_source_column, write_table, write_text_files,
+)
+from lading.sources.versions import replace_table
 from lading.streaming import loads as ST
 
 STORE = "file:/data/loads"
@@ -242,6 +249,48 @@ def layout_classifier(spark, d):
     return classify_layouts(_texts(spark, d), read_table(spark, d, "layout_labels"))
 
 
+def best_record_per_load(spark, d):
+    """One complete record per load, put together from all its confirmations."""
+    return W.best_record_per_load(A.loads_with_time(_texts(spark, d)))
+
+
+def carrier_peak_loads(spark, d):
+    """The most loads every carrier had under way at once."""
+    return W.carrier_peak_loads(best_record_per_load(spark, d))
+
+
+def carrier_block_near_miss(spark, d):
+    """Carrier sheets that extraction can't read, with the values at fault."""
+    return carrier_near_misses(spread(read_table(spark, d, "mixed_texts")))
+
+
+# ---------------------------------------------------------- several brokers
+def _mixed(spark, d):
+    return spread(read_table(spark, d, "mixed_texts")), read_table(spark, d, "broker_templates")
+
+
+def broker_template_per_file(spark, d):
+    """The broker layout that every text follows."""
+    return B.broker_templates(*_mixed(spark, d))
+
+
+def mixed_broker_texts_to_loads(spark, d):
+    """Read every text by its own broker's labels.  Records go to a loads table, texts
+    without a known layout to a review table; both are returned."""
+    rows, location = stored(spark, B.loads_by_template(*_mixed(spark, d))), shared_dir(spark, "mixed")
+    write_table(rows.where("template != ''"), f"{location}/loads", merge_schema=False)
+    write_table(rows.where("template = ''"), f"{location}/review", merge_schema=False)
+    return spark.read.parquet(f"{location}/loads").unionByName(spark.read.parquet(f"{location}/review"))
+
+
+def bundled_confirmations_to_loads(spark, d):
+    """Write one record for every confirmation, also of files that bundle several."""
+    parts = EX.split_bundles(spread(read_table(spark, d, "mixed_texts")))
+    location = shared_dir(spark, "loads")
+    write_table(EX.extract_loads(parts, keep=("source_file", "part_no")), location, merge_schema=False)
+    return spark.read.parquet(location)
+
+
 # ------------------------------------------------------------- validation
 def normalize_strings(spark, d):
     return VA.normalize_strings(read_table(spark, d, "expected_loads"))
@@ -253,10 +302,20 @@ def lookup_records(spark, d):
 
 
 def validate_loads_table(spark, d):
-    """The full report against the loads table, read by name."""
+    """Validate the loads table, read by name, and show the stored report, also when
+    the job ends with a failed validation."""
     read_table(spark, d, "loads_snapshot").createOrReplaceTempView("loads_snapshot")
-    return VA.validation_report(spark.table("loads_snapshot"),
-                                read_table(spark, d, "expected_loads"))
+    report = shared_dir(spark, "report")
+    _logging_failure(J.validate_table, spark, "loads_snapshot", read_table(spark, d, "expected_loads"), report)
+    return spark.read.parquet(report)
+
+
+def _logging_failure(job, *args, **options) -> None:
+    """Run a job whose tables count even if its validation fails."""
+    try:
+        job(*args, **options)
+    except VA.ValidationError as e:
+        logging.getLogger(__name__).warning("%s", e)
 
 
 def missing_records(spark, d):
@@ -311,7 +370,7 @@ def pdf_to_markdown_texts(spark, d):
 def pdf_pages_to_plain_texts(spark, d):
     """Join the pages of every document and write the text files to the shared
     folder.  Documents that failed are reported only."""
-    out = CV.pages_to_plain_texts(read_table(spark, d, "page_extracts"))
+    out = CV.one_text_per_path(CV.pages_to_plain_texts(read_table(spark, d, "page_extracts")))
     write_text_files(out, root=STORE, written_root=shared_dir(spark, "texts"))
     return out
 
@@ -386,14 +445,44 @@ def convert_extract_validate_source(spark, d):
     """Run the whole job for the busiest source and show its stored report,
     also when the job ends with a failed validation."""
     docs, out = _pdfs(spark, d), shared_dir(spark, "job")
-    try:
-        J.run_pipeline(spark, docs, read_table(spark, d, "expected_loads"), STORE, _busiest_source(docs),
-                       f"{out}/loads", J.run_time(), f"{out}/report", written_base=out)
-    except VA.ValidationError as e:
-        logging.getLogger(__name__).warning("%s", e)
+    _logging_failure(J.run_pipeline, spark, docs, read_table(spark, d, "expected_loads"), STORE, _busiest_source(docs),
+                     f"{out}/loads", J.run_time(), f"{out}/report", written_base=out)
     return spark.read.parquet(f"{out}/report")
 
 
+def all_sources_to_validated_loads(spark, d):
+    """Run the whole job for all sources at once and show every source's verdict."""
+    out = shared_dir(spark, "job")
+    _logging_failure(J.run_all_sources, spark, _pdfs(spark, d), read_table(spark, d, "expected_loads"), STORE,
+                     _table_name(out), J.run_time(), out, written_base=out)
+    return spark.read.parquet(f"{out}/verdicts")
+
+
+def _table_name(folder: str) -> str:
+    """A catalog name of its own for a job that writes to ``folder``."""
+    return f"loads_{folder.rsplit('/', 1)[1]}"
+
+
+def refresh_changed_files(spark, d):
+    """Bring a copy of the stored loads table up to date with the text files."""
+    root = shared_dir(spark, "refresh")
+    replace_table(read_table(spark, d, "loads_snapshot"), _table_name(root), root, "")
+    return U.refresh_loads(spark, _table_name(root), root, _texts(spark, d), J.run_time())
+
+
+def loads_table_history(spark, d):
+    """Add all processing runs to a history table and report what changed between them."""
+    root = shared_dir(spark, "history")
+    U.add_runs(spark, read_table(spark, d, "loads_runs"), f"{root}/table", f"{root}/staging")
+    return U.history_changes(read_partitioned(spark, f"{root}/table", "processed_at"))
+
+
+def loads_table_versions(spark, d):
+    """Let every run replace the loads table in one step and report all versions."""
+    root = shared_dir(spark, "versions")
+    return U.keep_run_versions(spark, read_table(spark, d, "loads_runs"), _table_name(root), root)
+
+
 # ------------------------------------------------------------- streaming
 def _stream_path(d: str, name: str) -> str:
     """A table's file as a glob, which the streaming file source accepts

@@ -41,12 +41,10 @@ def loads_with_time(texts: DataFrame, template: Template = FREIGHT) -> DataFrame
 def latest_load_per_trip(records: DataFrame) -> DataFrame:
     """One record per non-empty trip number: the newest file wins, ties go to
     the lowest ``source_file``.  Trip numbers compare exactly."""
-    payload = [c for c in records.columns if c != "loadConfirmationNumber"]
-    rec = records.where(F.col("loadConfirmationNumber") != "")
-    best = rec.groupBy("loadConfirmationNumber").agg(
-        F.min_by(F.struct(*payload), newest_first()).alias("r")
-    )
-    return best.select("loadConfirmationNumber", "r.*").select(*records.columns)
+    # a condition on the trip number itself would move before the extraction and
+    # clean every text twice; on the picked row it can't
+    best = records.groupBy("loadConfirmationNumber").agg(F.min_by(F.struct(*records.columns), newest_first()).alias("r"))
+    return best.where(F.col("r.loadConfirmationNumber") != "").select("r.*")
 
 
 def pay_by_lane(loads: DataFrame) -> DataFrame:
@@ -66,7 +64,7 @@ def pay_by_lane(loads: DataFrame) -> DataFrame:
     )
     return out.select(
         "origin_state", "destination_state", "n_loads",
-        F.col("total_pay").cast(PAY_TYPE).alias("total_pay"),
+        F.col("total_pay").try_cast(PAY_TYPE).alias("total_pay"),
         (F.col("total_pay").cast("double") / F.col("n_loads")).alias("avg_pay"),
     )
 
@@ -114,7 +112,7 @@ def carrier_load_counts(loads: DataFrame) -> DataFrame:
     )
     return out.select(
         "carrier_mc", "carrier_name", F.col("n_loads").cast("bigint"), "n_names",
-        F.coalesce(F.col("total_pay"), F.lit(0)).cast(PAY_TYPE).alias("total_pay"),
+        F.coalesce(F.col("total_pay"), F.lit(0)).try_cast(PAY_TYPE).alias("total_pay"),
     )
 
 
@@ -140,14 +138,13 @@ def field_fill_rates(records: DataFrame) -> DataFrame:
 
 def duplicate_trip_numbers(records: DataFrame) -> DataFrame:
     """Trip numbers found in two or more files, with their pays and files."""
-    rec = records.where(F.col("loadConfirmationNumber") != "")
-    out = rec.groupBy("loadConfirmationNumber").agg(
-        F.count(F.lit(1)).alias("n_files"),
+    out = records.groupBy("loadConfirmationNumber").agg(
+        F.max("loadConfirmationNumber").alias("number"), F.count(F.lit(1)).alias("n_files"),
         F.count_distinct("totalCarrierPay").alias("n_pays"),
         F.min("source_file").alias("first_file"),
         F.min_by("source_file", newest_first()).alias("latest_file"),
     )
-    return out.where(F.col("n_files") >= 2)
+    return out.where((F.col("n_files") >= 2) & (F.col("number") != "")).drop("number")
 
 
 def resent_documents(texts: DataFrame, template: Template = FREIGHT) -> DataFrame:
@@ -188,20 +185,16 @@ def appointment_window_checks(stops: DataFrame) -> DataFrame:
 
 def quarantine_unreadable_texts(texts: DataFrame, template: Template = FREIGHT) -> DataFrame:
     """Files without a trip number, with the reason and what else was found."""
-    rec = extract_loads(
-        texts.withColumn("_n_chars", F.length("text").cast("bigint"))
-        .withColumn("_empty", normalize_text(F.col("text"), template.label_rewrites) == ""),
-        template, keep=("source_file", "source", "_n_chars", "_empty"),
-    )
-    flat = flatten_loads(rec).where(F.col("loadConfirmationNumber") == "")
+    flat = flatten_loads(extract_loads(texts.withColumn("n_chars", F.length("text").cast("bigint")), template,
+                                       keep=("source_file", "source", "n_chars"), with_emptiness="is_empty"))
     others = [f for f in ALL_FIELDS if f != "loadConfirmationNumber"]
-    found = sum((F.col(f) != "").cast("int") for f in others)
-    return flat.select(
-        "source_file", "source",
-        F.when(F.col("_empty"), "empty").otherwise("no_trip_number").alias("reason"),
-        F.col("_n_chars").alias("n_chars"),
-        found.cast("int").alias("n_fields_found"),
-    )
+    row = F.struct(
+        "source_file", "source", F.when(F.col("is_empty"), "empty").otherwise("no_trip_number").alias("reason"), "n_chars",
+        F.size(F.filter(F.array(*others), lambda x: x != "")).alias("n_fields_found"), "loadConfirmationNumber")
+    # chosen inside an array, because a plain condition would move before the
+    # extraction and clean every text again
+    return flat.select(F.inline(F.filter(F.array(row), lambda r: r["loadConfirmationNumber"] == ""))).drop(
+        "loadConfirmationNumber")
 
 
 def customer_stop_counts(stops: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lading.functions import fields as FL
-from lading.functions.text import normalize_text
+from lading.functions.regex import S
+from lading.functions.text import normalize_text, strip_emphasis
 from lading.plans.template import FREIGHT, Template
 
 BROKER_FIELDS = (
@@ -97,8 +98,9 @@ def _stop_columns() -> list[Column]:
 
 
 def extract_loads(texts: DataFrame, template: Template = FREIGHT, text_col: str = "text",
-                  keep: tuple[str, ...] = ("source_file",)) -> DataFrame:
+                  keep: tuple[str, ...] = ("source_file",), with_emptiness: str | None = None) -> DataFrame:
     """One record per text row: ``keep`` columns, 19 flat fields, 6 stop structs.
+    With a name for it, a last column tells whether the cleaned text is empty.
 
     No row is dropped or added; no value is null; an empty or non-matching
     text gives 61 ``""`` values.  The result of a row depends only on its text.
@@ -115,9 +117,20 @@ def extract_loads(texts: DataFrame, template: Template = FREIGHT, text_col: str
         FL.total_pay(n, t).alias("totalCarrierPay"),
         *carrier_cols,
         *_stop_columns(),
+        *([(n == "").alias(with_emptiness)] if with_emptiness else []),
     )
 
 
+def split_bundles(texts: DataFrame) -> DataFrame:
+    """``(source_file, part_no, text)``: texts that bundle several confirmations, cut
+    before every trip number label but the first.  Others stay one part."""
+    label = f"Trip{S}*+#"
+    part = f"(?is)(?:\\A.*?(?:{label}|\\z)|{label}).*?(?={label}|\\z)"
+    parts = F.regexp_extract_all(strip_emphasis(F.coalesce("text", F.lit(""))), F.lit(part), F.lit(0))
+    return texts.select("source_file", F.posexplode(parts)).select(
+        "source_file", (F.col("pos") + 1).alias("part_no"), F.col("col").alias("text"))
+
+
 def flatten_loads(records: DataFrame) -> DataFrame:
     """Nested record layout to the stored table layout: the stop structs are
     spread over ``<kind>_<attr>_<slot>`` columns; other columns follow."""

@@ -67,30 +67,34 @@ def lookup_records(target: DataFrame, truth: DataFrame, key: str = "loadConfirma
 
 def validation_report(target: DataFrame, truth: DataFrame, key: str = "loadConfirmationNumber",
                       fields: Sequence[str] | None = None,
-                      file_col: str = "source_file") -> DataFrame:
+                      file_col: str = "source_file", within: str | None = None) -> DataFrame:
     """Every checked field of every distinct expected record, with its status.
 
     ``fields`` defaults to all truth columns, numbered 1.. in column order.
     The target row checked is, among rows whose normalized key equals the
     expected one, the one with the lowest raw ``source_file``; without one
     every field is ``missing_record``.
+
+    With ``within``, a column that both tables have, only target rows with the
+    same value there are candidates; the report carries that column.
     """
-    fields = list(fields or truth.columns)
-    truth = truth.select(*[F.col(f).cast("string").alias(f) for f in fields]).dropDuplicates()
+    group = [within] if within else []
+    fields = list(fields or [c for c in truth.columns if c != within])
+    truth = truth.select(*[F.col(f).cast("string").alias(f) for f in fields], *group).dropDuplicates()
     present = [f for f in fields if f in target.columns]
     tgt_cols = list(dict.fromkeys([file_col] + present))
     # One row per normalized key: the lowest source_file (ties between copies
     # resolve to the smallest full row, so the choice is repeatable).
     best = (
         target.select(norm(F.col(key).cast("string")).alias("_k"),
-                      *[F.col(c).cast("string").alias(c) for c in tgt_cols])
+                      *[F.col(c).cast("string").alias(c) for c in tgt_cols], *group)
         .where(F.col("_k").isNotNull())
-        .groupBy("_k")
+        .groupBy("_k", *group)
         .agg(F.min(F.struct(*tgt_cols)).alias("row"))
-        .select("_k", "row.*")
+        .select("_k", *group, "row.*")
     )
     joined = truth.withColumn("_k", norm(F.col(key))).alias("e").join(
-        best.alias("t"), "_k", "left"
+        best.alias("t"), ["_k", *group], "left"
     )
     # Unpivot first with raw values only, then write the comparison once:
     # the per-field expressions stay small however many fields are checked.
@@ -102,8 +106,8 @@ def validation_report(target: DataFrame, truth: DataFrame, key: str = "loadConfi
     truth_file = F.col(f"e.{file_col}") if file_col in fields else F.lit(None).cast("string")
     long = joined.select(
         F.col(f"e.{key}").alias("key"), truth_file.alias("truth_source_file"),
-        F.col("t._k").isNotNull().alias("found"), F.explode(cells).alias("c"),
-    ).select("key", "truth_source_file", "found", "c.*")
+        F.col("t._k").isNotNull().alias("found"), *group, F.explode(cells).alias("c"),
+    ).select("key", "truth_source_file", "found", *group, "c.*")
     status = (
         F.when(~F.col("found"), F.lit(MISSING))
         .when(norm(F.col("expected")).eqNullSafe(norm(F.col("raw"))), F.lit(MATCH))
@@ -111,7 +115,7 @@ def validation_report(target: DataFrame, truth: DataFrame, key: str = "loadConfi
     )
     return long.select(
         "key", "truth_source_file", "field_pos", "field", status.alias("status"), "expected",
-        F.when(F.col("found"), F.trim(F.lower(F.col("raw")))).alias("actual"),
+        F.when(F.col("found"), F.trim(F.lower(F.col("raw")))).alias("actual"), *group,
     )
 
 
@@ -148,7 +152,8 @@ def assert_valid(report: DataFrame) -> DataFrame:
     gate = validation_gate(report)
     row = gate.first()
     if not row["passed"]:
-        raise ValidationError(f"Validation failed for {row['n_failed']} fields")
+        raise ValidationError(f"{row['n_failed']} of {row['n_checked']} fields don't match: {row['n_mismatch']} differ, "
+                              f"{row['n_missing']} belong to records that the table lacks")
     return gate
 
 

@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lading.operators.convert import (
-    PAGE_TEXT, conversion_failures, convert_pdfs, select_pdfs, text_file_uri, mirror_path, decode,
+    PAGE_TEXT, conversion_failures, convert_pdfs, decode, mirror_path, one_text_per_path, select_pdfs, text_file_uri,
 )
 from lading.operators.extract import RECORD_COLUMNS, extract_loads, flatten_loads, nest_loads
-from lading.operators.validate import assert_valid, validation_report
+from lading.operators.validate import MISMATCH, MISSING, assert_valid, validation_report
 from lading.plans.template import FREIGHT, Template
 from lading.session import stored
-from lading.sources.files import open_table
+from lading.sources.files import open_table, source_of
 from lading.sources.sinks import (
-    overwrite_partitions, overwrite_source, read_by_source, stored_schema, with_source_column,
+    overwrite_partitions, overwrite_source, read_by_source, replace_sources, stored_schema, with_source_column,
     write_table, write_text_files,
 )
 
@@ -129,13 +129,23 @@ def convert_source(docs: DataFrame, source: str, in_root: str, out_root: str,
 
     ``text_path`` names files under ``out_root``; ``written_root`` is where
     they are written if that is another folder."""
-    result = stored(docs.sparkSession, convert_pdfs(docs, in_root, out_root, source, decoder))
+    result = one_text_per_path(stored(docs.sparkSession, convert_pdfs(docs, in_root, out_root, source, decoder)))
     if result.where(F.col("error").isNull()).isEmpty():
         raise NoFilesConverted(f"no PDF of source {source} converted ({result.count()} failed)")
     write_text_files(result, root=out_root, written_root=written_root or out_root)
     return result
 
 
+def validate_table(spark: SparkSession, table: str, truth: DataFrame, report: str) -> DataFrame:
+    """Compare a stored loads table with expected records: store the report, then
+    raise :class:`ValidationError` with the number of non-matching fields if
+    there are any.  ``table`` and ``report`` are paths or catalog names."""
+    write_table(validation_report(open_table(spark, table), truth), report, merge_schema=False)
+    found = open_table(spark, report)
+    assert_valid(found)
+    return found
+
+
 def run_pipeline(spark: SparkSession, docs: DataFrame, truth: DataFrame, base: str,
                  source: str, table: str, processed_at: str, report: str,
                  template: Template = FREIGHT, decoder=PAGE_TEXT,
@@ -157,15 +167,63 @@ def run_pipeline(spark: SparkSession, docs: DataFrame, truth: DataFrame, base: s
         text_file_uri(F.col("text_path")).alias("source_file"), "text")
     texts_to_loads_table(texts, table, processed_at, template=template)
     expected = truth.where(F.col("source_file").startswith(text_file_uri(F.lit(out_root))))
-    write_table(validation_report(open_table(spark, table), expected), report, merge_schema=False)
-    found = open_table(spark, report)
-    assert_valid(found)
-    return found
+    return validate_table(spark, table, expected, report)
+
+
+def run_all_sources(spark: SparkSession, docs: DataFrame, truth: DataFrame, base: str, table: str, processed_at: str,
+                    location: str, template: Template = FREIGHT, decoder=PAGE_TEXT,
+                    written_base: str | None = None) -> DataFrame:
+    """Convert, extract, store and validate all sources in one run.
+
+    Every step works on all sources at once and keeps their rows apart, so none
+    waits for another or stops it.  A source of which no file converts is neither
+    extracted nor validated.  Extracted sources replace their rows in the
+    catalog table ``table``.  Below ``location``, the run stores ``conversions``
+    (failures with their messages), ``report`` (every field checked) and
+    ``verdicts`` (one row per source, returned).  At the end it raises
+    :class:`ValidationError` if any field of any source doesn't match.
+    """
+    base = base.rstrip("/")
+    pdfs = decode(select_pdfs(docs).select("path", "source", "content"), decoder)
+    path = mirror_path(F.col("path"), f"{base}/pdf/", f"{base}/txt/")
+    converted = one_text_per_path(stored(spark, pdfs.withColumn("text_path", path)))
+    write_text_files(converted, root=base, written_root=written_base or base)
+    write_table(converted.drop("text"), f"{location}/conversions", merge_schema=False)
+
+    texts = converted.where("error is null").select("source", text_file_uri(F.col("text_path")).alias("source_file"), "text")
+    records = extract_loads(texts, template, keep=("source_file", "source")).withColumn("processed_at", F.lit(processed_at))
+    replace_sources(flatten_loads(records), table)
+
+    sources = docs.groupBy("source").agg(F.count(F.lit(1)).alias("n_files")).select("source")
+    files = spark.read.parquet(f"{location}/conversions").groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_pdfs"), F.count_if(F.isnull("error")).alias("n_converted"),
+        F.count_if(F.isnotnull("error")).alias("n_failed"))
+    extracted = stored(spark, files.where("n_converted > 0").select("source"))
+    loads = spark.table(table).join(extracted, "source", "left_semi")
+    own = text_file_uri(F.lit(f"{base}/txt/source="))
+    expected = truth.where(F.col("source_file").startswith(own)).withColumn("source", source_of(F.col("source_file"))).join(
+        extracted, "source", "left_semi")
+    write_table(validation_report(loads, expected.select(*truth.columns, "source"), within="source"), f"{location}/report",
+                merge_schema=False)
+
+    report = spark.read.parquet(f"{location}/report")
+    checks = report.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_checked"), F.count_if(F.col("status") == MISMATCH).alias("n_mismatch"),
+        F.count_if(F.col("status") == MISSING).alias("n_missing"))
+    counts = loads.groupBy("source").agg(F.count(F.lit(1)).alias("n_records"))
+    verdicts = sources.join(files, "source", "left").join(counts, "source", "left").join(checks, "source", "left").fillna(0)
+    verdicts = verdicts.select(
+        "source", "n_pdfs", "n_converted", "n_failed", "n_records", "n_checked", "n_mismatch", "n_missing",
+        F.when(F.col("n_converted") == 0, "not_converted").when(F.col("n_mismatch") + F.col("n_missing") > 0, "failed")
+        .otherwise("passed").alias("verdict"))
+    write_table(verdicts, f"{location}/verdicts", merge_schema=False)
+    assert_valid(report)
+    return spark.read.parquet(f"{location}/verdicts")
 
 
 __all__ = [
     "NoFilesConverted", "run_time", "text_files_of", "loads_batch", "texts_to_loads_table",
     "replace_source", "merge_by_file", "merge_into_partitioned",
-    "with_schema_merge", "pdf_files_to_loads", "convert_source", "run_pipeline",
+    "with_schema_merge", "pdf_files_to_loads", "convert_source", "validate_table", "run_pipeline", "run_all_sources",
     "conversion_failures", "nest_loads", "RECORD_COLUMNS",
 ]

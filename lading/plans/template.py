@@ -125,6 +125,19 @@ def _stop_rules(kind: str, word: str, kind_stop: str, date_label: str, time_labe
     )
 
 
+def carrier_values() -> dict[str, str]:
+    """What each value of a carrier block may consist of, in the block's order."""
+    return {
+        "name": r"[A-Z0-9 &.\-]+",
+        "mc": f"{DIGIT}+",
+        "address": f"[0-9A-Za-z{WS}#.,\\-]+",
+        "place": f"([A-Za-z{WS}]+),{S}*([A-Z]{{2}}){S}*({DIGIT}{{5}})",
+        "phone": f"[{DIGIT}\\-{WS}()]+",
+        "fax": f"[{DIGIT}\\-{WS}()]*",
+        "contact": f"[A-Za-z{WS}\\-.,()]+",
+    }
+
+
 def freight_template(broker_name: str = "Example Brokers Inc") -> Template:
     """The load-confirmation layout the job was written for.
 
@@ -133,16 +146,16 @@ def freight_template(broker_name: str = "Example Brokers Inc") -> Template:
     Number``; stops are numbered ``Pickup # n`` / ``Delivery # n`` sections,
     or, in layouts without numbers, blocks opened by the bare kind word.
     """
-    place = f"([A-Za-z{WS}]+),{S}*([A-Z]{{2}}){S}*({DIGIT}{{5}})"
+    value = carrier_values()
     closing = f"(?={S}*(?:Truck VIN Number|Trailer VIN Number|Total|Please Sign|\\z))"
     carrier = (
-        f"Carrier{S}+([A-Z0-9 &.\\-]+)",
-        f"MC{S}*#[:{WS}]*({DIGIT}+)",
-        _label("Address") + f"([0-9A-Za-z{WS}#.,\\-]+)",
-        _label("City") + place,
-        _label("Phone") + f"([{DIGIT}\\-{WS}()]+)",
-        _label("Fax") + f"([{DIGIT}\\-{WS}()]*)",
-        _label("Contact") + f"([A-Za-z{WS}\\-.,()]+?)" + closing,
+        f"Carrier{S}+({value['name']})",
+        f"MC{S}*#[:{WS}]*({value['mc']})",
+        _label("Address") + f"({value['address']})",
+        _label("City") + value["place"],
+        _label("Phone") + f"({value['phone']})",
+        _label("Fax") + f"({value['fax']})",
+        _label("Contact") + f"({value['contact']}?)" + closing,
     )
     return Template(
         name="freight",

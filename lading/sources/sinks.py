@@ -128,12 +128,32 @@ def overwrite_source(df: DataFrame, location: str, source: str) -> None:
         f"{location.rstrip('/')}/source={name or '__HIVE_DEFAULT_PARTITION__'}")
 
 
+def replace_sources(df: DataFrame, table: str) -> None:
+    """Replace the sources that ``df`` has rows for in a catalog table partitioned
+    by ``source``, which is created if it doesn't exist.  Other sources stay."""
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        df.write.partitionBy("source").saveAsTable(table)
+        return
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        df.select(*spark.table(table).columns).write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(mode, before)
+
+
+def read_partitioned(spark: SparkSession, location: str, column: str) -> DataFrame:
+    """A Parquet table partitioned by a text column, whose values stay text even
+    if all of them look like numbers or times."""
+    fields = [f for f in spark.read.parquet(location).schema if f.name != column]
+    return spark.read.schema(StructType([*fields, StructField(column, StringType())])).parquet(location)
+
+
 def read_by_source(spark: SparkSession, location: str) -> DataFrame:
-    """A Parquet table partitioned by ``source``, whose names stay text even
-    if all of them look like numbers."""
-    fields = [f for f in spark.read.parquet(location).schema if f.name != "source"]
-    table = spark.read.schema(StructType([*fields, StructField("source", StringType())])).parquet(location)
-    return table.fillna("", "source")
+    """A Parquet table partitioned by ``source``."""
+    return read_partitioned(spark, location, "source").fillna("", "source")
 
 
 def with_source_column(df: DataFrame) -> DataFrame:

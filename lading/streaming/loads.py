@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lading.operators.analytics import newest_first
-from lading.operators.convert import PAGE_TEXT, convert_pdfs
+from lading.operators.convert import PAGE_TEXT, convert_pdfs, one_text_per_path
 from lading.operators.extract import extract_loads, flatten_loads, nest_loads
 from lading.plans.jobs import text_files_of
 from lading.plans.template import FREIGHT, Template
@@ -134,7 +134,7 @@ def start_pdfs_to_texts(docs: DataFrame, in_root: str, out_root: str, results_pa
     ``written_root`` if that is not ``out_root``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = convert_pdfs(batch, in_root, out_root, None, decoder).persist()
+        rows = one_text_per_path(convert_pdfs(batch, in_root, out_root, None, decoder)).persist()
         try:
             write_text_files(rows, root=out_root, written_root=written_root or out_root)
             rows.write.mode("overwrite").parquet(f"{results_path}/batch_id={batch_id}")
