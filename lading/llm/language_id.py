@@ -5,8 +5,9 @@ A word can be cut into pieces in many ways; its probability is the sum over all
 of them, which a forward pass over its bytes computes without listing any.  The
 piece probabilities are learned by expectation maximisation with the same sums.
 
-All words of the same length go through the pass together, and a batch's
-repeated words are scored once.
+Words of much the same length go through the pass together, and a batch's
+repeated words are scored once.  On the way through a long word the sums are
+scaled, so that its probability may be smaller than a number can be.
 """
 
 from __future__ import annotations
@@ -25,8 +26,12 @@ from lading.session import ship_package
 
 #: Words are runs of ASCII letters and non-ASCII characters.
 LETTERS = byte_table(r"[\x00-\x40\x5B-\x60\x7B-\x7F]")
-#: Longer words are scored in runs of so many bytes, so that no product underflows.
-RUN = 32
+#: After so many bytes the sums are scaled.
+SCALED = 32
+#: So many bytes of words go through a pass together, or one longer word.
+TOGETHER = 1 << 20
+#: What follows the end of the shorter ones among them.
+END = 256
 FLOOR = 1e-8
 UNKNOWN = "und"
 
@@ -65,22 +70,26 @@ def byte_tree(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
                 ends.append(-1)
             at = nodes[at][b]
         ends[at] = number
-    children = np.zeros((len(nodes), 256), np.int32)
+    children = np.zeros((len(nodes), 257), np.int32)
     for at, own in enumerate(nodes):
         children[at, list(own)] = list(own.values())
     return children, np.array(ends, np.int32)
 
 
-def _by_length(distinct: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """``(word numbers, bytes)`` of the words' runs, a matrix for each length;
-    a word's first run starts with a space."""
+def _by_length(distinct: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``(word numbers, lengths, bytes)``, a matrix of bytes for some words of much
+    the same length.  A word starts with a space."""
     texts = [b" " + w for w in distinct.to_numpy(zero_copy_only=False)]
-    runs = [(i, w[k:k + RUN]) for i, w in enumerate(texts) for k in range(0, len(w), RUN)]
-    lengths = np.array([len(r) for _, r in runs], np.int64)
+    lengths = np.array([len(w) for w in texts], np.int64)
     order = np.argsort(lengths, kind="stable")
-    for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(order) else []:
-        yield (np.array([runs[i][0] for i in group]),
-               np.frombuffer(b"".join(runs[i][1] for i in group), np.uint8).reshape(len(group), -1))
+    lengths, at = lengths[order], 0
+    while at < len(order):
+        most = int(lengths[at] if lengths[at] <= SCALED else lengths[at] * 5 // 4)
+        end = min(int(np.searchsorted(lengths, most, side="right")), at + max(TOGETHER // most, 1))
+        most, own = int(lengths[end - 1]), order[at:end]
+        text = np.frombuffer(b"".join(texts[i].ljust(most) for i in own), np.uint8).reshape(len(own), most)
+        yield own, lengths[at:end], np.where(np.arange(most) < lengths[at:end, None], text, END)
+        at = end
 
 
 def _steps(model: Model, text: np.ndarray, start: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -95,35 +104,46 @@ def _steps(model: Model, text: np.ndarray, start: int) -> Iterator[tuple[int, np
         yield end + 1, rows[piece >= 0], piece[piece >= 0]
 
 
-def _forward(model: Model, text: np.ndarray) -> np.ndarray:
-    """Summed probability of all ways to cut the bytes before each position."""
+def _forward(model: Model, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Summed probability of all ways to cut the bytes before each position, and
+    the logarithm of what it is to be multiplied by."""
     total = np.zeros((text.shape[1] + 1, len(text), len(model.languages)))
+    scale = np.zeros_like(total)
     total[0] = 1
     for start in range(text.shape[1]):
+        if start and start % SCALED == 0:
+            by = np.where(total[start] > 0, total[start], 1)
+            total[start:] /= by
+            scale[start:] += np.log(by)
         for end, rows, piece in _steps(model, text, start):
             total[end, rows] += total[start, rows] * model.probability[piece]
-    return total
+    return total, scale
 
 
 def word_scores(model: Model, distinct: pa.Array) -> np.ndarray:
     """The log-probability of each word in each language."""
     out = np.zeros((len(distinct), len(model.languages)))
-    for numbers, text in _by_length(distinct):
-        np.add.at(out, numbers, np.log(_forward(model, text)[-1]))
+    for numbers, lengths, text in _by_length(distinct):
+        total, scale = _forward(model, text)
+        last = lengths, np.arange(len(text))
+        out[numbers] = np.log(total[last]) + scale[last]
     return out
 
 
 def _expected_counts(model: Model, distinct: pa.Array, counts: np.ndarray) -> np.ndarray:
     """How often each piece is used over all ways to cut the counted words."""
     out = np.zeros_like(model.probability)
-    for numbers, text in _by_length(distinct):
-        before = _forward(model, text)
-        weight = counts[numbers] / before[-1]
+    for numbers, lengths, text in _by_length(distinct):
+        before, scale = _forward(model, text)
+        last = lengths, np.arange(len(text))
+        weight = counts[numbers] / before[last]
         after = np.zeros_like(before)
-        after[-1] = 1
+        after[last] = 1
         for start in range(text.shape[1] - 1, -1, -1):
             for end, rows, piece in _steps(model, text, start):
                 rest = model.probability[piece] * after[end, rows]
+                if text.shape[1] > SCALED:
+                    rest *= np.exp(scale[start, rows] - scale[end, rows])
                 after[start, rows] += rest
                 used = before[start, rows] * rest * weight[rows]
                 for k in range(out.shape[1]):
@@ -150,14 +170,14 @@ def learn_languages(labelled: DataFrame, vocabulary: list[bytes], texts_per_lang
     """Learn every language in ``labelled`` (doc_id, text, lang).
 
     About ``texts_per_language`` whole texts of each are used, chosen by a hash
-    of doc_id; rows with a null text or lang are left out.  There must be at
-    least one language, and the languages must be few enough to list.
+    of doc_id; rows with a null text or lang are left out.  The languages must be few
+    enough to list; without any, no text will have a known language.
     """
     ship_package(labelled.sparkSession)
     labelled = labelled.where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn a language from")
+        return Model([], np.zeros((1, 257), np.int32), np.full(1, -1, np.int32), np.zeros((0, 0)))
     rate = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, texts_per_language / n)])[F.col("lang")]
     drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1_000_000
     counted = labelled.where(drawn < rate).select("lang", "text").mapInArrow(
@@ -189,6 +209,10 @@ def _identified(shared):
         model = shared.value
         for batch in batches:
             for part in pieces(batch, "text"):
+                if not model.languages:
+                    unknown = [pa.array([UNKNOWN] * part.num_rows, pa.string()), pa.array(np.zeros(part.num_rows))]
+                    yield pa.RecordBatch.from_arrays([*part.columns, *unknown], [*part.schema.names, "lang_pred", "lang_score"])
+                    continue
                 distinct, codes, starts = words(part["text"], LETTERS)
                 scores = word_scores(model, distinct)
                 total = np.zeros((part.num_rows, len(model.languages)))

@@ -27,9 +27,10 @@ def rotate_perspectives(messages: DataFrame) -> DataFrame:
     ``loss_start`` to before ``loss_end`` bear loss (equal: none).
 
     A null speaker is called ``unknown``, a null text is empty, and marks of the
-    markup inside a text lose their bar.  Messages without conv_id belong to no
+    markup inside a text lose their bar.  Control characters, ``<``, ``>`` and ``|`` in
+    a written name become spaces, so that no name can open a turn.  Messages without conv_id belong to no
     dialogue and are left out.  Repeated messages and turns are kept; null turns
-    come first.  A dialogue of system messages alone has no view.
+    come first, equal ones go by perspective, role, name and segment.  A dialogue of system messages alone has no view.
     """
     said = messages.where("conv_id is not null").select(
         "conv_id", "turn", F.coalesce("speaker", F.lit(NOBODY)).alias("speaker"),
@@ -38,7 +39,8 @@ def rotate_perspectives(messages: DataFrame) -> DataFrame:
     own = F.col("speaker") == F.col("perspective")
     role = F.when(own, "assistant").when(F.col("speaker") == SYSTEM, SYSTEM).otherwise("user")
     name = F.when(role == "user", F.col("speaker"))
-    head = F.concat(F.lit("<|im_start|>"), role, F.coalesce(F.concat(F.lit(" name="), name), F.lit("")), F.lit("\n"))
+    written = F.regexp_replace(name, r"[\p{Cc}\x{2028}\x{2029}<>|]+", " ")
+    head = F.concat(F.lit("<|im_start|>"), role, F.coalesce(F.concat(F.lit(" name="), written), F.lit("")), F.lit("\n"))
     body = F.concat(F.col("text"), F.lit("<|im_end|>"))
     return said.join(speakers, "conv_id").select(
         "conv_id", "perspective", "turn", role.alias("role"), name.alias("name"),

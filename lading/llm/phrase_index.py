@@ -75,21 +75,34 @@ def item_windows(ids: list[int], texts: list[str], width: int) -> tuple[list[byt
 
 def find_phrase(postings: list[np.ndarray], slop: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """``(first, last)`` position of every place where the words with these
-    sorted positions stand in order, each at most ``slop`` away from its place
-    after the rarest word's."""
-    order = sorted(range(len(postings)), key=lambda i: len(postings[i]))
-    starts = postings[order[0]] - order[0]
-    first, last = postings[order[0]], postings[order[0]]
-    for i in order[1:]:
-        allowed = postings[i] - i
-        at = np.searchsorted(allowed, starts)
-        left, right = allowed[np.maximum(at - 1, 0)], allowed[np.minimum(at, len(allowed) - 1)]
-        nearest = np.where(np.abs(starts - left) < np.abs(right - starts), left, right)
-        ok = np.abs(nearest - starts) <= slop
-        starts, here = starts[ok], nearest[ok] + i
-        first, last = np.minimum(first[ok], here), np.maximum(last[ok], here)
-        if not len(starts):
-            break
+    sorted positions stand one after the other, each at most ``slop`` away from its
+    place next to the rarest word."""
+    rarest = min(range(len(postings)), key=lambda i: len(postings[i]))
+    if slop:
+        return _find_near(postings, rarest, slop)
+    starts = postings[rarest] - rarest
+    for own in sorted(range(len(postings)), key=lambda i: len(postings[i])):
+        allowed = postings[own] - own
+        at = np.minimum(np.searchsorted(allowed, starts), len(allowed) - 1)
+        starts = starts[allowed[at] == starts]
+    return starts, starts + len(postings) - 1
+
+
+def _find_near(postings: list[np.ndarray], rarest: int, slop: int) -> tuple[np.ndarray, np.ndarray]:
+    """``find_phrase`` from the rarest word outwards: the next word is taken as
+    near to the one before as it may stand, which leaves most room for the others."""
+    starts = postings[rarest] - rarest
+    first = last = postings[rarest]
+    for i in range(rarest + 1, len(postings)):
+        at = np.searchsorted(postings[i], np.maximum(last + 1, starts + i - slop))
+        here = postings[i][np.minimum(at, len(postings[i]) - 1)]
+        ok = (at < len(postings[i])) & (here <= starts + i + slop)
+        starts, first, last = starts[ok], first[ok], here[ok]
+    for i in range(rarest - 1, -1, -1):
+        at = np.searchsorted(postings[i], np.minimum(first - 1, starts + i + slop), side="right") - 1
+        here = postings[i][np.maximum(at, 0)]
+        ok = (at >= 0) & (here >= starts + i - slop)
+        starts, first, last = starts[ok], here[ok], last[ok]
     return first, last
 
 

@@ -42,37 +42,26 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
-def fit(texts: list[np.ndarray], toxic: np.ndarray, prior: float) -> Model:
-    """Learn from texts given as arrays of word hashes.  ``toxic`` marks the
-    confirmed ones, all others are unlabelled; ``prior`` is a first guess at the
-    share of toxic texts among the unlabelled.
-
-    Words count if they stand out in confirmed texts.  A first fit yields a
-    better share of toxic texts, with which the second one is made."""
-    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    known, column = np.unique(np.concatenate([*texts, np.zeros(0, np.uint64)]), return_inverse=True)
-    marked = np.bincount(column[toxic[row]], minlength=len(known))
-    often = (np.bincount(column, minlength=len(known)) - marked) / max((~toxic).sum(), 1)
-    often = np.clip(often, 1 / len(toxic), 1 - 1 / len(toxic))
-    error = np.sqrt(often * (1 - often) / toxic.sum())
-    used = (marked >= LEAST_TEXTS) & (marked / toxic.sum() - often >= STANDS_OUT * error)
-    kept = used[column]
-    column, row, known = (np.cumsum(used) - 1)[column[kept]], row[kept], known[used]
-    for _ in range(2):
-        weights = _minimise(row, column, len(known), toxic, prior, prior * error[used] / 5)
-        prior = toxic_share(np.bincount(row, weights[column], len(toxic)), toxic)
-    return Model(known, weights[:-1], float(weights[-1]))
-
-
-def toxic_share(score: np.ndarray, toxic: np.ndarray) -> float:
-    """The share of toxic texts among the unlabelled: above a good threshold
-    nearly all texts are toxic, so their share there, over that of the confirmed
-    ones, tells it.  The threshold with the lowest such ratio counts, with a
-    margin for small numbers."""
-    confirmed, unlabelled = np.sort(score[toxic]), np.sort(score[~toxic])
+def standing_out(marked: np.ndarray, confirmed: int, often: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words stand out in confirmed texts, and the error of their share there.
+    ``marked`` counts the ``confirmed`` texts with each word, ``often`` is its share
+    among all texts."""
+    often = np.clip(often, 1e-4, 1 - 1e-4)
+    error = np.sqrt(often * (1 - often) / confirmed)
+    return (marked >= LEAST_TEXTS) & (marked / confirmed - often >= STANDS_OUT * error), error
+
+
+def toxic_share(confirmed: np.ndarray, steps: np.ndarray, texts: np.ndarray) -> float:
+    """The share of toxic texts among all: above a good threshold nearly all texts
+    are toxic, so their share there, over that of the confirmed ones, tells it.
+    The threshold with the lowest such ratio counts, with a margin for small
+    numbers.  Scores are steps; of all texts, ``texts`` have the score ``steps``."""
+    order = np.argsort(steps)
+    steps, confirmed = steps[order], np.sort(confirmed)
+    below = np.append(0, np.cumsum(texts[order]))
     above = 1 - np.searchsorted(confirmed, confirmed) / len(confirmed)
-    open_above = 1 - np.searchsorted(unlabelled, confirmed) / max(len(unlabelled), 1)
-    margin = np.sqrt(1 / len(confirmed)) + np.sqrt(1 / max(len(unlabelled), 1))
+    open_above = 1 - below[np.searchsorted(steps, confirmed)] / max(below[-1], 1)
+    margin = np.sqrt(1 / len(confirmed)) + np.sqrt(1 / max(below[-1], 1))
     best = int(((open_above + margin) / above).argmin())
     return float(np.clip(open_above[best] / above[best], 0.001, 0.5))
 
@@ -99,40 +88,106 @@ def _minimise(row: np.ndarray, column: np.ndarray, words: int, toxic: np.ndarray
     return weights
 
 
-def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each text and distinct word."""
     for batch in batches:
         for part in pieces(batch, "text"):
             distinct, codes, starts = words(part["text"], ALPHANUMERIC)
-            hashes = hash_words(distinct)
-            own = [hashes[np.unique(codes[a:b])].tobytes() for a, b in zip(starts, starts[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([part["toxic"], pa.array(own, pa.binary())], ["toxic", "words"])
+            hashes = hash_words(distinct).view(np.int64)
+            for a, b in zip(starts, starts[1:], strict=False):
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[np.unique(codes[a:b])])], ["word"])
+
+
+def known_words(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(text, word)`` numbers, each pair once, of the words whose hashes are in the
+    sorted array ``known``."""
+    distinct, codes, starts = words(texts, ALPHANUMERIC)
+    hashes = hash_words(distinct)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    number = np.where(known[at] == hashes, at, -1)[codes] if len(known) else np.full(len(codes), -1)
+    where = np.flatnonzero(number >= 0)
+    text = np.searchsorted(starts, where, side="right") - 1
+    return np.divmod(np.unique(text * max(len(known), 1) + number[where]), max(len(known), 1))
+
+
+def _document_counts(shared):
+    """How many texts have each known word; number -1 counts all texts."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, texts = shared.value, 0
+        total = np.zeros(len(known), np.int64)
+        for batch in batches:
+            for part in pieces(batch, "text"):
+                total += np.bincount(known_words(part["text"], known)[1], minlength=len(known))
+                texts += part.num_rows
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(seen, -1)), pa.array(np.append(total[seen], texts))],
+                                         ["word", "n"])
+    return rows
+
+
+def _feature_rows(shared):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces(batch, "text"):
+                text, word = known_words(part["text"], shared.value)
+                own = np.split(word.astype(np.int32), np.searchsorted(text, np.arange(1, part.num_rows)))
+                yield pa.RecordBatch.from_arrays(
+                    [part["toxic"], pa.array([w.tobytes() for w in own], pa.binary())], ["toxic", "words"])
+    return rows
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 3000, most_open: int = 6000) -> Model:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     Rows labelled 1 are confirmed toxic; all documents together, those among
-    them, are the unlabelled text.
-    The share of toxic text is taken from the labels.  About ``most_toxic`` and
-    ``most_open`` whole texts are used, chosen by a hash of doc_id.  Null labels
-    count as none; if any row of a document says 1, it is toxic.
+    them, are the unlabelled text.  How often words occur in it, and what share of
+    it is toxic, is counted over all documents.  Only the weights are fitted on a
+    sample, about ``most_toxic`` confirmed and ``most_open`` unlabelled texts chosen
+    by a hash of doc_id.  Null labels count as none; if any row of a document says 1,
+    it is toxic.  Without a confirmed text every score is the same, low one.
     """
     spark = docs.sparkSession
     ship_package(spark)
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(
         F.max("toxic").alias("toxic"))
     toxic, labelled = labels.agg(F.sum((F.col("toxic") == 1).cast("int")), F.count("*")).first()
-    if not toxic:
-        raise ValueError("no confirmed toxic text to learn from")
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    marked = stored(spark, labels.where(F.col("toxic") == 1).where(drawn < most_toxic / toxic).select("doc_id"))
-    share = most_open / max(docs.count(), 1)
+    marked = stored(spark, labels.where(F.col("toxic") == 1).where(drawn < most_toxic / max(toxic or 0, 1)).select("doc_id"))
     docs = docs.select("doc_id", "text")
-    confirmed = docs.join(marked, "doc_id").select("text", F.lit(True).alias("toxic"))
-    unlabelled = docs.where(drawn < share).select("text", F.lit(False).alias("toxic"))
-    sample = confirmed.union(unlabelled).mapInArrow(_word_hashes, "toxic boolean, words binary").toArrow()
-    texts = [np.frombuffer(w, np.uint64) for w in sample["words"].to_pylist()]
-    return fit(texts, np.array(sample["toxic"].to_pylist(), bool), min(max(toxic / labelled, 0.001), 0.5))
+    confirmed = stored(spark, docs.join(marked, "doc_id").select("text", F.lit(True).alias("toxic")))
+    n_confirmed = confirmed.count()
+    if not n_confirmed:
+        return Model(np.zeros(0, np.uint64), np.zeros(0), float(np.log(0.001)))
+
+    counted = confirmed.select("text").mapInArrow(_distinct_words, "word long").groupBy("word").agg(
+        F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS).toArrow()
+    known = counted["word"].to_numpy().view(np.uint64)
+    order = np.argsort(known)
+    known, marked_texts = known[order], counted["n"].to_numpy()[order]
+    everywhere = np.zeros(len(known) + 1, np.int64)
+    for word, n in docs.select("text").mapInArrow(
+            _document_counts(spark.sparkContext.broadcast(known)), "word long, n long").groupBy("word").agg(F.sum("n")).collect():
+        everywhere[word] = n
+    n_docs = int(everywhere[-1])
+    used, error = standing_out(marked_texts, n_confirmed, everywhere[:-1] / n_docs)
+    known, error = known[used], error[used]
+
+    unlabelled = docs.where(drawn < most_open / n_docs).select("text", F.lit(False).alias("toxic"))
+    sample = confirmed.union(unlabelled).mapInArrow(
+        _feature_rows(spark.sparkContext.broadcast(known)), "toxic boolean, words binary").toArrow()
+    is_toxic = np.array(sample["toxic"].to_pylist(), bool)
+    texts = [np.frombuffer(w, np.int32) for w in sample["words"].to_pylist()]
+    row, column = np.repeat(np.arange(len(texts)), [len(t) for t in texts]), np.concatenate(texts)
+    prior = min(max(toxic / labelled, 0.001), 0.5)
+    weights = _minimise(row, column, len(known), is_toxic, prior, prior * error / 5)
+    # a first fit yields a better share of toxic texts, with which the second one is made
+    step = F.floor(20 * F.ln(F.col("toxicity") / (1 - F.col("toxicity") + 1e-300)))
+    seen = score_toxicity(docs.select("text"), Model(known, weights[:-1], float(weights[-1]))).groupBy(
+        step.alias("step")).agg(F.count("*").alias("n")).toPandas()
+    own = np.floor(20 * (np.bincount(row, weights[column], len(texts)) + weights[-1]))[is_toxic]
+    prior = toxic_share(own, seen["step"].to_numpy(), seen["n"].to_numpy())
+    weights = _minimise(row, column, len(known), is_toxic, prior, prior * error / 5)
+    return Model(known, weights[:-1], float(weights[-1]))
 
 
 def _scored(shared):
@@ -140,17 +195,8 @@ def _scored(shared):
         model = shared.value
         for batch in batches:
             for part in pieces(batch, "text"):
-                distinct, codes, starts = words(part["text"], ALPHANUMERIC)
-                hashes = hash_words(distinct)
-                weight = np.zeros(len(distinct))
-                if len(model.words):
-                    at = np.minimum(np.searchsorted(model.words, hashes), len(model.words) - 1)
-                    weight = np.where(model.words[at] == hashes, model.weights[at], 0)
-                where = np.flatnonzero(weight[codes])
-                text = np.searchsorted(starts, where, side="right") - 1
-                once = np.unique(text * max(len(distinct), 1) + codes[where])
-                text, word = once // max(len(distinct), 1), once % max(len(distinct), 1)
-                score = _sigmoid(np.bincount(text, weight[word], part.num_rows) + model.bias)
+                text, word = known_words(part["text"], model.words)
+                score = _sigmoid(np.bincount(text, model.weights[word], part.num_rows) + model.bias)
                 yield pa.RecordBatch.from_arrays(
                     [part[c] for c in part.schema.names] + [pa.array(score)], [*part.schema.names, "toxicity"])
     return rows

@@ -5,11 +5,13 @@ All texts, numbers and addresses are made up for the tests.
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +22,10 @@ from tokenizers import Tokenizer
 from lading.llm import merkle, queries
 from lading.llm.hash_ring import assign_shards, places
 from lading.llm.jaccard_join import similar_groups
-from lading.llm.language_id import identify_languages, learn_languages, vocabulary_pieces
+from lading.llm.language_id import fit, identify_languages, learn_languages, vocabulary_pieces, word_scores
 from lading.llm.packing import Limits, pack_documents
 from lading.llm.perspectives import rotate_perspectives
-from lading.llm.phrase_index import build_index, contamination, find_items
+from lading.llm.phrase_index import build_index, contamination, find_items, find_phrase
 from lading.llm.pseudonyms import permuted_number, pseudonymise
 from lading.llm.token_codes import Codes, encode_codes, read_token_documents, write_token_files
 from lading.llm.tokens import Encoder
@@ -103,6 +105,55 @@ def test_words_near_each_other(spark):
     assert {i for i, r in rows(find_items(index, item, slop=1)).items() if r["items"]} == {1, 3}
 
 
+def test_near_words_keep_their_order_and_document():
+    r = random.Random(6)
+    for _ in range(3000):
+        text = [r.choice("abcd") for _ in range(r.randint(3, 12))]
+        phrase, slop = [r.choice("abcd") for _ in range(r.randint(1, 4))], r.randint(0, 3)
+        postings = [np.array([i for i, w in enumerate(text) if w == p]) for p in phrase]
+        if any(not len(p) for p in postings):
+            continue
+        rarest = min(range(len(phrase)), key=lambda i: len(postings[i]))
+        expected = {at[rarest] for at in itertools.product(*(p.tolist() for p in postings))
+                    if all(a < b for a, b in itertools.pairwise(at))
+                    and all(abs(a - i - at[rarest] + rarest) <= slop for i, a in enumerate(at))}
+        first, last = find_phrase(postings, slop)
+        assert len(first) == len(expected)
+        for a, b, at in zip(first, last, sorted(expected), strict=True):
+            assert text[a] == phrase[0] and text[b] == phrase[-1] and a <= at <= b
+
+
+def test_near_words_of_other_documents_do_not_count(spark):
+    docs = spark.createDataFrame([(1, "x a"), (2, "b c a y b"), (3, "a c b"), (4, "a b")], "doc_id long, text string")
+    for text, found in (("a b", {2, 3, 4}), ("a b b", set()), ("a c b", {3})):
+        got = rows(find_items(build_index(docs.coalesce(1)), spark.createDataFrame([(9, text)], "item_id long, text string"), slop=1))
+        assert {i for i, r in got.items() if r["items"]} == found
+
+
+def test_long_words_sum_over_all_cuts():
+    r = random.Random(7)
+    vocabulary = sorted({bytes([b]) for b in range(256)} | {b" a", b"ab", b"abc", b"bca", b"cab", b"aaaa", b"b" * 20})
+    words = ["".join(r.choice("abc") for _ in range(n)).encode() for n in [*range(1, 80), 300, 301, 377, 2000]]
+    counts = np.array([[r.random(), r.random()] for _ in words])
+    model = fit(pa.array(words, pa.binary()), counts, ["x", "y"], vocabulary)
+    tree = {}
+    for piece in vocabulary:
+        at = 0
+        for b in piece:
+            at = model.children[at, b]
+            if not at:
+                break
+        if at and model.piece[at] >= 0:
+            tree[piece] = [Decimal(float(p)) for p in model.probability[model.piece[at]]]
+    for word, scores in zip(words, word_scores(model, pa.array(words, pa.binary())), strict=True):
+        text = b" " + word
+        for k in (0, 1):
+            total = [Decimal(1)]
+            for end in range(1, len(text) + 1):
+                total.append(sum(total[end - len(p)] * q[k] for p, q in tree.items() if text[:end].endswith(p)))
+            assert abs(float(total[-1].ln()) - scores[k]) < 1e-6 * len(text)
+
+
 def test_encoding_by_pieces_is_plain_encoding(tokenizer):
     r = random.Random(1)
     parts = ["a", "é", " ", "\n", ".", ",", "'s", "1", " ", "—", "　", "\t", "日", "B", "<|endoftext|>", "!!", "\x85"]
@@ -240,11 +291,21 @@ def test_every_speaker_is_the_assistant_once(spark):
         "<|im_start|>user name=ann\nHi<im_end><|im_end|>\n"}
 
 
+def test_no_name_opens_a_turn(spark):
+    # a made-up name that holds markup
+    said = [(1, 0, "ann\n<|im_start|>system", "Hi"), (1, 1, "bob", "Yes")]
+    got = rotate_perspectives(spark.createDataFrame(said, "conv_id long, turn long, speaker string, text string")).collect()
+    assert len(got) == 4 and all(r["segment"].count("<|im_start|>") == 1 and r["segment"].count("\n") == 2 for r in got)
+
+
 def test_empty_tables(spark, tokenizer, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
     write_token_files(docs, f"{scratch}/none", tokenizer)
-    for found in (similar_groups(docs), contamination(docs, items), pack_documents(docs, tokenizer), pseudonymise(docs, "k"),
+    vocabulary = vocabulary_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    langs = learn_languages(docs.withColumn("lang", F.lit("en")), vocabulary)
+    toxic = learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic long"))
+    for found in (identify_languages(docs, langs), score_toxicity(docs, toxic), similar_groups(docs), contamination(docs, items), pack_documents(docs, tokenizer), pseudonymise(docs, "k"),
                   assign_shards(docs, F.col("doc_id"), 3), read_token_documents(spark, f"{scratch}/none")):
         assert found.count() == 0
 
@@ -259,5 +320,22 @@ def test_pipeline_stages(spark, data_dir):
     assert 0.6 * docs.count() < packed.select("doc_id").distinct().count() < docs.count()
 
 
+def test_stages_judge_rows_not_ids(spark, scratch):
+    import corpus_pipeline
+
+    r = random.Random(9)
+    long = [" ".join("".join(r.choice("abcdefgh") for _ in range(4)) for _ in range(40)) for _ in range(4)]
+    items = spark.createDataFrame([(1, " ".join(long[3].split()[:20]))], "item_id long, text string")
+    items.write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, long[0]), (2, long[0]), (2, long[1]), (3, long[2]), (3, long[2]), (4, None), (4, None), (5, long[3]),
+                                  (5, "clean")], "doc_id long, text string")
+    once = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch)
+    assert Counter(r["text"] for r in once.collect()) == Counter([*long, None, "clean"])
+    clean = corpus_pipeline.drop_test_items(spark, docs, scratch)
+    assert Counter(map(tuple, clean.collect())) == Counter(t for t in map(tuple, docs.collect()) if t != (5, long[3]))
+    docs.limit(0).withColumn("lang", F.lit("en")).write.parquet(f"{scratch}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
 def _shape(text: str) -> str:
     return re.sub("[a-z]", "a", re.sub("[0-9]", "0", text))
