@@ -8,11 +8,14 @@ rounds, and no node ever gathers its neighbours in one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lading.session import stored
 
+#: The neighbours of one node are spread over so many groups.
+SPREAD = 32
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node on an edge between two different
@@ -39,9 +42,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
     """Join each node's larger (or smaller) neighbours to its smallest one."""
     around = links.union(links.select("v", "u")) if larger else links
-    least = around.groupBy("u").agg(F.min("v").alias("m")).select(
-        F.col("u").alias("at"), F.least("u", "m").alias("m"))
-    moved = around.join(least, F.col("u") == F.col("at"))
+    around = around.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(SPREAD)))
+    # each part of a node's neighbours learns the smallest of all parts
+    least = around.groupBy("u", "part").agg(F.min("v").alias("m")).select(
+        F.col("u").alias("at"), F.col("part").alias("own"),
+        F.least("u", F.min("m").over(Window.partitionBy("u"))).alias("m"))
+    moved = around.join(least, (F.col("u") == F.col("at")) & (F.col("part") == F.col("own")))
     if larger:
         moved = moved.where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     else:
