@@ -7,7 +7,9 @@ bytes plus one dictionary lookup per word.
 
 from __future__ import annotations
 
+import ctypes
 import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -97,6 +99,20 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(total)
 
 
+def returning_memory(function: Callable) -> Callable:
+    """A ``mapInArrow`` function that hands free memory back when its task ends.
+
+    Spark keeps Python workers for later tasks, also while a job without Python
+    runs; what they hold on to is missing there."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+    return rows
+
+
 def pieces(batch: pa.RecordBatch, column: str, limit: int = 8 << 20):
     """Cut a batch between rows so that each piece holds about ``limit`` bytes
     of ``column``; a single longer text is a piece of its own."""

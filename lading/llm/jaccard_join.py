@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lading.llm.arrow_text import WHITESPACE, hash_words, mix, pieces, words
+from lading.llm.arrow_text import WHITESPACE, hash_words, mix, pieces, returning_memory, words
 from lading.operators.components import connected_components
 from lading.session import ship_package, stored
 
@@ -296,11 +296,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     width, percent = int(width), int(percent)
-    sets = stored(spark, docs.mapInArrow(_set_rows(width), "doc_id long, n_shingles long, set_id long"))
+    sets = stored(spark, docs.mapInArrow(returning_memory(_set_rows(width)), "doc_id long, n_shingles long, set_id long"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = docs.where("doc_id is not null").mapInArrow(
-        _key_rows(width, percent, 4 * partitions), "bucket int, keys binary, nodes binary, edges binary")
-    edges = keys.repartition(partitions, "bucket").mapInArrow(_bucket_edges, "u long, v long")
+        returning_memory(_key_rows(width, percent, 4 * partitions)), "bucket int, keys binary, nodes binary, edges binary")
+    edges = keys.repartition(partitions, "bucket").mapInArrow(returning_memory(_bucket_edges), "u long, v long")
     rough = connected_components(edges).withColumnsRenamed({"node": "set_id", "component": "rough"})
     classes = sets.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles"), F.count("*").alias("copies"))
@@ -309,7 +309,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         "set_id", F.col("first_id").alias("doc_id"), "n_shingles", "rough"))
     tiles = docs.join(_tiles(members, percent), "doc_id").select("set_id", "text", F.inline("tiles"))
     links = (tiles.repartition(partitions, "tile").sortWithinPartitions("tile")
-             .mapInArrow(_tile_rows(width, percent), "u long, v long"))
+             .mapInArrow(returning_memory(_tile_rows(width, percent)), "u long, v long"))
     linked = connected_components(links).withColumnRenamed("node", "set_id")
     named = linked.join(classes, "set_id").select("set_id", "component", "first_id")
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lading.llm.arrow_text import byte_table, pieces, words
+from lading.llm.arrow_text import byte_table, pieces, returning_memory, words
 from lading.session import ship_package
 
 #: Words are runs of ASCII letters and non-ASCII characters.
@@ -242,4 +242,4 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
     ship_package(docs.sparkSession)
     docs = docs.drop("lang_pred", "lang_score")
     schema = docs.withColumns({"lang_pred": F.lit(""), "lang_score": F.lit(0.0)}).schema
-    return docs.mapInArrow(_identified(docs.sparkSession.sparkContext.broadcast(model)), schema)
+    return docs.mapInArrow(returning_memory(_identified(docs.sparkSession.sparkContext.broadcast(model))), schema)

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lading.llm.arrow_text import pieces
+from lading.llm.arrow_text import pieces, returning_memory
 from lading.llm.tokens import encoder
 from lading.session import ship_package
 
@@ -141,4 +141,4 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 0, limits
     ship_package(docs.sparkSession)
     prompt = F.col("prompt") if "prompt" in docs.columns else F.lit(None)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", prompt.cast("string").alias("prompt"))
-    return rows.mapInArrow(_packed_rows(tokenizer_json, end_id, limits), _PIECES)
+    return rows.mapInArrow(returning_memory(_packed_rows(tokenizer_json, end_id, limits)), _PIECES)

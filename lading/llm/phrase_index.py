@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lading.llm.arrow_text import ALPHANUMERIC, pieces, words
+from lading.llm.arrow_text import ALPHANUMERIC, pieces, returning_memory, words
 from lading.session import ship_package, stored
 
 WINDOW = 13
@@ -55,7 +55,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     no words.  The table can be searched again and again."""
     ship_package(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return stored(docs.sparkSession, rows.mapInArrow(_segments, _INDEX))
+    return stored(docs.sparkSession, rows.mapInArrow(returning_memory(_segments), _INDEX))
 
 
 def item_windows(ids: list[int], texts: list[str], width: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -177,7 +177,7 @@ def find_items(index: DataFrame, items: DataFrame, width: int = WINDOW, slop: in
         F.col("item_id").cast("long"), "text")
     hits = None
     for block in _blocks(items, width):
-        found = index.mapInArrow(_search(spark.sparkContext.broadcast(block), slop), _HITS)
+        found = index.mapInArrow(returning_memory(_search(spark.sparkContext.broadcast(block), slop)), _HITS)
         hits = found if hits is None else hits.union(found)
     begins_later = "case when s.begin > reach.upto then s.end - s.begin else greatest(s.end - reach.upto, 0) end"
     hits = hits.groupBy("segment", "place").agg(
