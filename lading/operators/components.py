@@ -15,6 +15,8 @@ from lading.session import stored
 
 #: The neighbours of one node are spread over so many groups.
 SPREAD = 32
+#: Links written to one file.
+FILE_LINKS = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,7 +36,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
-        links = stored(spark, _to_smallest(_to_smallest(links, larger=True), larger=False))
+        # few links fit few files; a file for each shuffle partition would cost more than they hold
+        files = 1 + state[0] // FILE_LINKS
+        links = stored(spark, _to_smallest(_to_smallest(links, larger=True), larger=False).coalesce(files))
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         links.select("v", "v").distinct())
 
