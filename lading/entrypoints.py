@@ -403,7 +403,8 @@ def texts_to_loads_table(spark, d):
     """Extract the busiest source into a fresh loads table; read it back."""
     texts = _texts(spark, d)
     location = shared_dir(spark, "loads")
-    J.texts_to_loads_table(texts, location, J.run_time(), _busiest_source(texts))
+    counts = J.texts_to_loads_table(texts, location, J.run_time(), _busiest_source(texts))
+    logging.getLogger(__name__).warning("%(files_read)d files read, %(records_written)d records written", counts)
     return EX.nest_loads(spark.read.parquet(location))
 
 

@@ -243,10 +243,9 @@ def kept_stop_blocks(texts: DataFrame, template: Template = FREIGHT,
 def stop_records(texts: DataFrame, template: Template = FREIGHT,
                  keep: tuple[str, ...] = ("source_file",)) -> DataFrame:
     """Every kept stop as one long-form row with its seven attributes."""
-    blocks = kept_stop_blocks(texts, template, keep)
-    fields = F.when(
-        F.col("kind") == "pickup", FL.stop_fields(F.col("block"), template.pickup)
-    ).otherwise(FL.stop_fields(F.col("block"), template.delivery))
-    return blocks.select(*keep, "kind", "slot", fields.alias("s")).select(
-        *keep, "kind", "slot", *[F.col(f"s.{a}").alias(a) for a in FL.STOP_ATTRS]
-    )
+    df = with_normalized(texts.select(*keep, "text"), template=template).drop("text")
+    df = _stop_structs(_segments(df, template), template)
+    per_kind = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(f"_{kind}_stops").alias("stops")) for kind in STOP_KINDS])
+    return df.select(*keep, F.explode(per_kind).alias("k")).select(
+        *keep, F.col("k.kind").alias("kind"), F.posexplode("k.stops").alias("pos", "s")).select(
+        *keep, "kind", (F.col("pos") + 1).cast("int").alias("slot"), "s.*")

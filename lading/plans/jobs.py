@@ -20,7 +20,7 @@ from lading.operators.extract import RECORD_COLUMNS, extract_loads, flatten_load
 from lading.operators.validate import MISMATCH, MISSING, assert_valid, validation_report
 from lading.plans.template import FREIGHT, Template
 from lading.session import stored
-from lading.sources.files import open_table, source_of
+from lading.sources.files import open_table, scan_source, source_of
 from lading.sources.sinks import (
     overwrite_partitions, overwrite_source, read_by_source, replace_sources, stored_schema, with_source_column,
     write_table, write_text_files,
@@ -68,6 +68,13 @@ def texts_to_loads_table(texts: DataFrame, location: str, processed_at: str,
     return {"files_read": seen.get["n"], "records_written": written.get["n"]}
 
 
+def source_to_loads_table(spark: SparkSession, base: str, source: str, location: str, processed_at: str,
+                          template: Template = FREIGHT) -> dict:
+    """:func:`texts_to_loads_table` for the text files of one source, read from
+    ``<base>/txt/source=<name>/`` at any depth."""
+    return texts_to_loads_table(scan_source(spark, base, "txt", source), location, processed_at, template=template)
+
+
 def replace_source(batch: DataFrame, location: str, source: str) -> None:
     """Replace one source's rows in a table partitioned by source.  None of its
     earlier rows stay, even if the batch is empty; other sources aren't touched."""
@@ -222,7 +229,7 @@ def run_all_sources(spark: SparkSession, docs: DataFrame, truth: DataFrame, base
 
 
 __all__ = [
-    "NoFilesConverted", "run_time", "text_files_of", "loads_batch", "texts_to_loads_table",
+    "NoFilesConverted", "run_time", "text_files_of", "loads_batch", "texts_to_loads_table", "source_to_loads_table",
     "replace_source", "merge_by_file", "merge_into_partitioned",
     "with_schema_merge", "pdf_files_to_loads", "convert_source", "validate_table", "run_pipeline", "run_all_sources",
     "conversion_failures", "nest_loads", "RECORD_COLUMNS",
