@@ -31,6 +31,8 @@ from lading.session import ship_package, stored
 
 TILE_ROWS = 8192
 SIZE_STEP = 1.5
+#: Members of a group of more than ``TILE_ROWS`` are spread over so many tasks.
+SALTS = 64
 
 
 def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
@@ -254,10 +256,16 @@ def _tile_rows(width: int, percent: int):
 def _tiles(members: DataFrame, percent: int) -> DataFrame:
     """``members`` (set_id, doc_id, n_shingles, rough) with ``tiles``: the tiles
     that a class is compared in, each with its side."""
-    band = F.when(F.col("all") > TILE_ROWS,
-                  F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(103 / percent))).otherwise(F.lit(0))
-    sized = members.join(members.groupBy("rough").agg(F.count("*").alias("all")), "rough").withColumn("band", band)
-    counts = sized.groupBy("rough", "band").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("parts"))
+    # what is joined to the members of a large group comes in copies, one for each salt
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    salt = F.pmod(F.xxhash64("set_id"), F.lit(SALTS)).cast("int")
+    large = members.groupBy("rough").agg(F.count("*").alias("all")).where(F.col("all") > TILE_ROWS)
+    band = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(103 / percent))
+    sized = members.withColumn("salt", salt).join(large.select("rough", F.lit(True).alias("large"), salts), ["rough", "salt"], "left")
+    sized = sized.select("doc_id", "set_id", "rough", F.when(F.col("large"), band).otherwise(0).alias("band"),
+                         F.when(F.col("large"), F.col("salt")).otherwise(0).alias("salt"), "large")
+    counts = sized.groupBy("rough", "band").agg(
+        F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("parts"), F.first("large").alias("large"))
     up = counts.select("rough", (F.col("band") - 1).alias("band"), F.col("parts").alias("parts_up"))
     down = counts.select("rough", (F.col("band") + 1).alias("band"), F.col("parts").alias("parts_down"))
     own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
@@ -270,8 +278,9 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
         return F.concat_ws(".", F.col("rough"), *[w.cast("string") for w in what]).alias("tile")
 
     b, x = F.col("band"), F.col("part")
-    return (counts.join(up, ["rough", "band"], "left").join(down, ["rough", "band"], "left")
-            .join(sized, ["rough", "band"]).withColumn("part", own)
+    beside = counts.join(up, ["rough", "band"], "left").join(down, ["rough", "band"], "left").withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), F.when(F.col("large"), SALTS - 1).otherwise(0)))).drop("large")
+    return (beside.join(sized, ["rough", "band", "salt"]).withColumn("part", own)
             .select("doc_id", "set_id", F.concat(
                 pairs(F.col("parts"), lambda y: F.struct(name(b, F.least(x, y), b, F.greatest(x, y)),
                                                          (x > y).cast("int").alias("side"))),

@@ -19,7 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lading.llm import merkle, queries
+from lading.llm import jaccard_join, merkle, queries
 from lading.llm.hash_ring import assign_shards, places
 from lading.llm.jaccard_join import similar_groups
 from lading.llm.language_id import fit, identify_languages, learn_languages, vocabulary_pieces, word_scores
@@ -76,6 +76,12 @@ def test_groups_equal_all_pairs(docs, width, percent):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_large_groups_are_compared_in_tiles(docs, monkeypatch):
+    whole = {r["doc_id"]: r["component_id"] for r in similar_groups(docs, 2, 70).collect()}
+    monkeypatch.setattr(jaccard_join, "TILE_ROWS", 2)
+    assert {r["doc_id"]: r["component_id"] for r in similar_groups(docs, 2, 70).collect()} == whole
+
+
 def test_phrases_equal_scanning(spark, docs):
     texts = dict(docs.select("doc_id", "text").collect())
     items = [(1, " ".join(texts[12].split()[:20])), (2, texts[60]), (2, "A, b!"), (3, None), (4, "?"), (None, "a"), (5, "zz yy")]
