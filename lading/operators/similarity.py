@@ -134,8 +134,9 @@ def carrier_links(records: DataFrame) -> DataFrame:
 def carrier_identity_clusters(records: DataFrame) -> DataFrame:
     """``(carrier_mc, cluster_id, cluster_size)``: MC numbers linked through
     shared keys, over any number of links; the cluster id is its smallest MC."""
-    rows = stored(records.sparkSession, records.where("carrier_mc != ''").select(
-        "carrier_mc", "carrier_name", "carrier_phone").distinct())
+    # the condition comes after storing: before, it would repeat the extraction
+    rows = stored(records.sparkSession, records.select("carrier_mc", "carrier_name", "carrier_phone").distinct()).where(
+        "carrier_mc != ''")
     keys = carrier_links(rows)
     first = keys.groupBy("key").agg(F.min("carrier_mc").alias("first_mc"))
     found = connected_components(keys.join(first, "key").select("carrier_mc", "first_mc"))
