@@ -152,7 +152,7 @@ def assert_valid(report: DataFrame) -> DataFrame:
     gate = validation_gate(report)
     row = gate.first()
     if not row["passed"]:
-        raise ValidationError(f"{row['n_failed']} of {row['n_checked']} fields don't match: {row['n_mismatch']} differ, "
+        raise ValidationError(f"{row['n_failed']} fields don't match: {row['n_mismatch']} differ, "
                               f"{row['n_missing']} belong to records that the table lacks")
     return gate
 
