@@ -29,6 +29,7 @@ from lading.operators import validate as VA
 from lading.operators import whole_loads as W
 from lading.operators.carrier_sheets import carrier_near_misses
 from lading.operators.layout import classify_layouts
+from lading.operators.new_layouts import unknown_layouts
 from lading.plans import jobs as J
 from lading.plans import upkeep as U
 from lading.plans.template import FREIGHT, freight_template
@@ -259,6 +260,11 @@ def carrier_peak_loads(spark, d):
     return W.carrier_peak_loads(best_record_per_load(spark, d))
 
 
+def follow_on_loads(spark, d):
+    """The loads that a truck could carry next, after each load."""
+    return W.follow_on_loads(stored(spark, W.load_ends(best_record_per_load(spark, d))))
+
+
 def carrier_block_near_miss(spark, d):
     """Carrier sheets that extraction can't read, with the values at fault."""
     return carrier_near_misses(spread(read_table(spark, d, "mixed_texts")))
@@ -274,6 +280,11 @@ def broker_template_per_file(spark, d):
     return B.broker_templates(*_mixed(spark, d))
 
 
+def unknown_broker_layouts(spark, d):
+    """The layouts that recur among texts without a template."""
+    return unknown_layouts(*_mixed(spark, d))
+
+
 def mixed_broker_texts_to_loads(spark, d):
     """Read every text by its own broker's labels.  Records go to a loads table, texts
     without a known layout to a review table; both are returned."""

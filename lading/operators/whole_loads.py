@@ -75,3 +75,52 @@ def carrier_peak_loads(loads: DataFrame) -> DataFrame:
     return busy.groupBy("carrier_mc").agg(
         F.sum("starts").alias("n_loads"), F.max("loads").alias("peak_loads"),
         F.min_by("at", F.struct(-F.col("loads"), "at")).alias("peak_at"))
+
+
+def load_ends(loads: DataFrame) -> DataFrame:
+    """Where and when every load starts and ends: ``start`` and ``start_state`` of its
+    earliest pickup, ``end`` and ``end_state`` of its latest delivery.  Stops without
+    a time don't count; what is missing is null."""
+    def stop(kind: str, field: str, pick) -> Column:
+        stops = F.array(*[F.struct(F.col(f"{kind}_{i}.{field}").alias("at"), F.lit(i), F.upper(f"{kind}_{i}.state").alias("state"))
+                          for i in (1, 2, 3)])
+        return pick(F.filter(stops, lambda s: s["at"] != ""))
+
+    ends = loads.select(NUMBER, stop("pickup", "start_datetime", F.array_min).alias("a"),
+                        stop("delivery", "end_datetime", F.array_max).alias("b"))
+    return ends.select(NUMBER, F.col("a.at").alias("start"), F.col("a.state").alias("start_state"),
+                       F.col("b.at").alias("end"), F.col("b.state").alias("end_state"))
+
+
+def follow_on_loads(ends: DataFrame, days: int = 2) -> DataFrame:
+    """How many other loads start in the state where a load ends, at most ``days``
+    later, and which of them starts first.  ``ends`` come from :func:`load_ends`.
+
+    Loads are never paired.  Those that start in one state at one moment are counted
+    first, and ends are looked up once per state and moment, so the join compares
+    the minutes of a few days, however many loads there are.
+    """
+    starts = ends.where("start_state != ''").select(F.col("start_state").alias("state"), F.col("start").alias("at"), NUMBER)
+    # a load may be the first to follow itself, so the second is needed, too
+    rank = F.row_number().over(Window.partitionBy("state", "at").orderBy(NUMBER))
+    first = starts.withColumn("rank", rank).where("rank <= 2").groupBy("state", "at").agg(
+        F.array_sort(F.collect_list(F.struct("at", NUMBER))).alias("first"))
+    then = F.lead("first").over(Window.partitionBy("state").orderBy("at"))
+    moments = starts.groupBy("state", "at").agg(F.count(F.lit(1)).alias("n")).join(first, ["state", "at"]).select(
+        "state", "at", "n", F.when(then.isNull(), F.col("first")).otherwise(F.concat("first", then)).alias("first"),
+        F.substring("at", 1, 10).alias("day"))
+
+    until = F.date_format(F.col("end").try_cast("timestamp_ntz") + F.expr(f"interval {days} days"), "yyyy-MM-dd'T'HH:mm:ss")
+    own = ends.where("end_state != ''").withColumn("until", until)
+    day = F.explode(F.transform(F.sequence(F.lit(0), F.lit(days)), lambda i: F.date_add(
+        F.substring("end", 1, 10).try_cast("date"), i).cast("string")))
+    asked = own.select(F.col("end_state").alias("state"), "end", "until").distinct().withColumn("day", day)
+    found = asked.join(moments, ["state", "day"]).where("at between end and until").groupBy(
+        F.col("state").alias("end_state"), "end").agg(F.sum("n").alias("n"), F.min_by("first", "at").alias("first"))
+
+    itself = F.coalesce((F.col("start_state") == F.col("end_state")) & F.col("start").between(F.col("end"), F.col("until")), F.lit(False))
+    n_next = F.coalesce("n", F.lit(0)) - itself.cast("int")
+    following = F.get(F.filter("first", lambda x: x[NUMBER] != F.col(NUMBER)), 0)
+    rows = own.join(found, ["end_state", "end"], "left").select(NUMBER, n_next.cast("long").alias("n_next"), following.alias("next"))
+    return rows.select(NUMBER, "n_next", *[F.when(F.col("n_next") > 0, F.col(f"next.{c}")).otherwise("").alias(name)
+                                           for c, name in ((NUMBER, "next_load"), ("at", "next_start"))])

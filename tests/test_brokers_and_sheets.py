@@ -15,6 +15,7 @@ from lading.functions.text import normalize_text
 from lading.operators.brokers import FIELDS, broker_templates, loads_by_template
 from lading.operators.carrier_sheets import carrier_near_misses
 from lading.operators.extract import RECORD_COLUMNS, extract_loads, split_bundles
+from lading.operators.new_layouts import unknown_layouts
 from lading.sources.files import read_table
 from test_text_and_fields import GOLDEN
 
@@ -69,6 +70,41 @@ def test_texts_are_read_by_their_own_template(spark, data_dir, given):
         assert expected["1"] == ("a", 2, 2, "", "1234.50", "Blue Line", "") and expected["2"][0] == "long"
 
 
+def common_sets_by_hand(texts: list, templates: list) -> set:
+    files = {}
+    for name, text in texts:
+        if read_by_hand(text, templates)[0] == "":
+            labels = frozenset(key(x.split(":")[0]) for x in re.split("\r\n|\r|\n", re.sub(r"\*{2,}", "", text)) if ":" in x) - {""}
+            files |= {name: labels} if labels else {}
+    least, common = max(2, len(files) / 10), set()
+    # every set that some files share is an intersection of them, built up file by file
+    for labels in files.values():
+        n = {x: sum(x in f for f in files.values()) for x in labels}
+        own = frozenset(x for x in labels if n[x] >= least)
+        common |= {own} | {own & x for x in common}
+    common = {x: [name for name, f in files.items() if x <= f] for x in common if len(x) > 1}
+    common = {x: names for x, names in common.items() if len(names) >= least}
+    return {(tuple(sorted(x)), len(names), min(names)) for x, names in common.items() if not any(x < y for y in common)}
+
+
+@pytest.mark.parametrize("given", ["table", "built", "empty"])
+def test_unknown_layouts_are_the_largest_common_label_sets(spark, data_dir, given):
+    tables = os.path.join(data_dir, "sf0.01")
+    templates = read_table(spark, tables, "broker_templates")
+    if given == "table":
+        texts = read_table(spark, tables, "mixed_texts").select("source_file", "text")
+    else:
+        lines = [f"field {x:02}: {x}" for x in range(24)]  # two of three texts lack a line of this long layout
+        built = [(f"long {i:02}", "\n".join(x for j, x in enumerate(lines) if i % 3 == 0 or i % 24 != j)) for i in range(48)]
+        built += [(f"short {i}", f"**Grade** : 1\nsort: {i}\nfield 01:") for i in range(8)] + [("none", "no label"), ("blank", "")]
+        texts = spark.createDataFrame(built if given == "built" else [], "source_file string, text string")
+    got = {(tuple(a), n, first) for a, n, first in unknown_layouts(texts, templates).collect()}
+    if given == "built":
+        assert got == {(("field 01", "grade", "sort"), 8, "short 0"), (tuple(f"field {x:02}" for x in range(24)), 16, "long 00")}
+    else:
+        assert got == common_sets_by_hand(texts.collect(), templates.collect())
+
+
 def test_bundles_are_cut_at_trip_numbers(spark, data_dir):
     second = GOLDEN.replace("700123", "700200")
     texts = {"one": GOLDEN, "two": GOLDEN + "\n" + second, "start": "TRIP\xa0\n#1 x trip#2", "none": "no label", "empty": "", "**": "a Trip **# 5"}

@@ -9,6 +9,7 @@ import os
 import random
 import re
 from collections import defaultdict
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lading.operators import analytics as A
 from lading.operators.extract import ALL_FIELDS, TABLE_COLUMNS, flatten_loads
-from lading.operators.whole_loads import GROUPS, best_record_per_load, carrier_peak_loads
+from lading.operators.whole_loads import GROUPS, best_record_per_load, carrier_peak_loads, follow_on_loads, load_ends
 from lading.plans import upkeep
 from lading.plans.jobs import run_all_sources
 from lading.operators.validate import ValidationError, validation_report
@@ -76,6 +77,32 @@ def test_peaks_equal_counting_at_every_start(spark):
     assert {tuple(r) for r in carrier_peak_loads(df).collect()} == expected
 
 
+def test_follow_on_loads_equal_comparing_all_pairs(spark):
+    r = random.Random(4)
+
+    def stops(late: int) -> list:
+        return [("" if r.random() < 0.3 else f"2024-{r.choice(['02-28', '02-29', '03-01', '03-02'])}T{r.randrange(late, 24):02}:00:00",
+                 r.choice(["TX", "tx", "TX", "ME", ""])) for _ in range(3)]
+
+    loads = [(f"{i}", stops(0), stops(9)) for i in range(400)]
+    df = spark.createDataFrame(loads, "loadConfirmationNumber string, p array<struct<t:string,s:string>>, d array<struct<t:string,s:string>>")
+    df = df.select("loadConfirmationNumber", *[F.struct(F.col(c)[i]["t"].alias(t), F.col(c)[i]["s"].alias("state")).alias(f"{kind}_{i + 1}")
+                                               for c, t, kind in (("p", "start_datetime", "pickup"), ("d", "end_datetime", "delivery"))
+                                               for i in range(3)])
+    starts, expected = [], set()
+    for number, pickups, _ in loads:
+        timed = [(t, i, s.upper()) for i, (t, s) in enumerate(pickups) if t]
+        starts += [(min(timed)[0], number, min(timed)[2])] if timed else []
+    for number, _, deliveries in loads:
+        timed = [(t, i, s.upper()) for i, (t, s) in enumerate(deliveries) if t]
+        if timed and max(timed)[2]:
+            end, _, state = max(timed)
+            until = (datetime.fromisoformat(end) + timedelta(hours=48)).isoformat()
+            after = sorted(x for x in starts if x[1] != number and x[2] == state and end <= x[0] <= until)
+            expected.add((number, len(after), after[0][1] if after else "", after[0][0] if after else ""))
+    assert len(expected) > 100 and {tuple(r) for r in follow_on_loads(load_ends(df)).collect()} == expected
+
+
 @pytest.mark.parametrize("report", [
     lambda r, t: A.pay_by_lane(A.latest_load_per_trip(r)), lambda r, t: A.approx_pay_quantiles_by_lane(A.latest_load_per_trip(r)),
     lambda r, t: A.carrier_load_counts(A.latest_load_per_trip(r)), lambda r, t: A.duplicate_trip_numbers(r),
