@@ -29,6 +29,7 @@ from lading.operators import validate as VA
 from lading.operators import whole_loads as W
 from lading.operators.carrier_sheets import carrier_near_misses
 from lading.operators.layout import classify_layouts
+from lading.operators.learned_fields import learn_places, read_places
 from lading.operators.new_layouts import unknown_layouts
 from lading.plans import jobs as J
 from lading.plans import upkeep as U
@@ -250,6 +251,12 @@ def layout_classifier(spark, d):
     return classify_layouts(_texts(spark, d), read_table(spark, d, "layout_labels"))
 
 
+def learn_fields_from_expected_loads(spark, d):
+    """Learn from hand-keyed records where fields stand, and read them from all texts."""
+    texts = _texts(spark, d)
+    return read_places(texts, learn_places(texts, read_table(spark, d, "expected_loads")))
+
+
 def best_record_per_load(spark, d):
     """One complete record per load, put together from all its confirmations."""
     return W.best_record_per_load(A.loads_with_time(_texts(spark, d)))
