@@ -8,6 +8,8 @@ No Python runs per row.  A rule that does not match gives ``""``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -194,24 +196,27 @@ def combine_datetime(date: Column, time: Column) -> Column:
     return F.when(ok_shape & real, rendered).otherwise(F.lit(""))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def time_window(block: Column, rules: StopRules) -> Column:
     """Start and end datetimes from the stop's date and time range; both
     ``""`` unless the date and both times are present."""
-    date = extract(block, rules.date)
-    start = extract(block, rules.times, 1)
-    end = extract(block, rules.times, 2)
-    present = (date != "") & (start != "")
-    return F.struct(
-        F.when(present, combine_datetime(date, start)).otherwise(F.lit("")).alias("start_datetime"),
-        F.when(present, combine_datetime(date, end)).otherwise(F.lit("")).alias("end_datetime"),
-    )
+    def window(read: Column) -> Column:
+        present = (read["date"] != "") & (read["start"] != "")
+        return F.struct(*[F.when(present, combine_datetime(read["date"], read[t])).otherwise(F.lit("")).alias(f"{t}_datetime")
+                          for t in ("start", "end")])
+
+    return _once(F.struct(extract(block, rules.date).alias("date"), extract(block, rules.times, 1).alias("start"),
+                          extract(block, rules.times, 2).alias("end")), window)
 
 
 def stop_fields(block: Column, rules: StopRules) -> Column:
     """The seven attributes of one stop block; a null block gives all ``""``."""
     place = city_state(block, rules)
-    window = time_window(block, rules)
-    return F.struct(
+    return _once(time_window(block, rules), lambda window: F.struct(
         stop_customer(block, rules).alias("customer"),
         stop_address(block, rules).alias("address"),
         place["city"].alias("city"),
@@ -219,7 +224,7 @@ def stop_fields(block: Column, rules: StopRules) -> Column:
         zipcode(block, rules).alias("zipcode"),
         window["start_datetime"].alias("start_datetime"),
         window["end_datetime"].alias("end_datetime"),
-    )
+    ))
 
 
 def empty_stop() -> Column:
