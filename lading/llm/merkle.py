@@ -1,9 +1,12 @@
 """Document fingerprints as hash trees over sections, paragraphs and spans.
 
 A text's sections are parted by blank lines, their paragraphs by line ends, and
-a paragraph's spans end with a sentence or after 24 characters.  Every node is
-the hash of its children's hashes, so equal roots mean equal texts, and where
-two roots differ, following the differing branches leads to the edits.
+a paragraph's spans end with a sentence or, after 16 characters, where the text
+itself sets an end: at a space, a punctuation mark or one of a few letters and
+digits.  So the spans after an edit soon fall back in step, also in a long line
+without sentences.  Every node is the hash of its children's hashes, so equal
+roots mean equal texts, and where two roots differ, following the differing
+branches leads to the edits.
 
 All of it is column expressions.
 """
@@ -14,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: White space stays with the span before it, so the spans make up the text.
-_SPAN = r"(?s).{1,24}?[.!?]+\s+|.{1,24}"
+_SPAN = r"(?s).{1,24}?[.!?]+\s+|.{16,47}?[\s\p{P}08HPXhpx]|.{1,48}"
 #: Hex digits of a span's hash that the written fingerprint keeps.
 SHORT = 10
 

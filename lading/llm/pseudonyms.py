@@ -11,11 +11,18 @@ kind      test                                   kept
 ========  =====================================  ================================
 card      13 to 19 digits with a right check     separators; the new check digit
           digit                                  is right, too
-phone     country code or area code in brackets  country code, layout
+account   an IBAN of its country's length with   country, spaces; the new check
+          right check digits                     digits are right, too
+phone     country code, area code in brackets,   country code, layout
+          or as 305-555-0100 or 305.555.0100
+person    a US social security number that can   hyphens; being such a number
+          be given out, as 078-05-1120
 ip        four numbers up to 255                 being such an address
 date      a day of the calendar, as 2024-02-29,  layout, hundred years from
-          29.02.2024 or 02/29/2024               ..30 to ..29
+          29.02.2024 or 02/29/2024, or with      ..30 to ..29
+          single digits as 2/9/2024
 email     an @ between a name and a domain       domain, letters stay letters
+                                                 of their alphabet
 ========  =====================================  ================================
 
 Values may stand side by side: one ends where the next begins, and a card number
@@ -32,18 +39,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-_EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+#: Latin, Greek and Cyrillic letters.  Other scripts may stand beside a value without a space.
+_LETTER = r"A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F\u0370-\u04FF"
+_EMAIL = rf"[{_LETTER}\u0300-\u036F0-9._%+-]++@[{_LETTER}0-9-]+(?:\.[{_LETTER}0-9-]+)+"
 _IP = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
-_DATE = r"\d{4}-\d{2}-\d{2}(?!\d)|\d{2}\.\d{2}\.\d{4}(?!\d)|\d{2}/\d{2}/\d{4}(?!\d)"
+_DATE = r"\d{4}-\d{2}-\d{2}(?!\d)|\d{1,2}\.\d{1,2}\.\d{4}(?!\d)|\d{1,2}/\d{1,2}/\d{4}(?!\d)"
+_PLAIN_PHONE = r"(?:1-)?\d{3}-\d{3}-\d{4}(?![-.]?\d)|(?:1\.)?\d{3}\.\d{3}\.\d{4}(?![-.]?\d)"
+_PERSON = r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![-.]?\d)"
 _GROUPED = r"\d{4}[ -](?:\d{4}[ -]\d{4}[ -]\d|\d{6}[ -]\d{4})"
+#: Where a row of numbers with spaces ends, as another value begins.
+_NEXT = f"{_EMAIL}|{_IP}|{_DATE}|{_PLAIN_PHONE}|{_PERSON}"
+#: Characters in an IBAN, and the countries whose IBANs have so many.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC", 33: "RU",
+}
 _FORMS = {
     "email": _EMAIL,
+    "account": r"(?=[A-Z]{2}\d{2})(?:" + "|".join(
+        rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{n - 4}}}" for n, countries in IBAN_COUNTRIES.items())
+               + r")(?![A-Za-z0-9])",
     "ip": _IP,
     "date": _DATE,
-    "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|"
-             rf"\+\d{{1,3}}[ .-]?\d{{2,4}}(?:(?:[.-]| (?!{_EMAIL}|{_IP}|{_DATE}|{_GROUPED}))?\d{{2,4}}){{2,3}}(?!\d)",
+    "person": _PERSON,
+    "phone": rf"{_PLAIN_PHONE}|"
+             r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|"
+             rf"\+\d{{1,3}}[ .-]?\d{{2,4}}(?:(?:[.-]| (?!{_NEXT}|{_GROUPED}))?\d{{2,4}}){{2,3}}(?!\d)",
     # all numbers in a row; _cards looks for the card numbers among them
-    "card": rf"(?=\d(?:[ -]?\d){{12}})\d++(?:(?:-| (?!{_EMAIL}|{_IP}|{_DATE}))\d++)*+",
+    "card": rf"(?=\d(?:[ -]?\d){{12}})\d++(?:(?:-| (?!{_NEXT}))\d++)*+",
 }
 #: How card numbers are written.  Where two begin at one place, the first counts:
 #: only some issuers' numbers, from 50, 56 to 58 and 6, often have more than 16 digits.
@@ -57,7 +82,12 @@ _LAYOUTS = [
     r"\d{6}(?<s>[ -])\d{13}",
 ]
 #: A match doesn't start inside a word, number or address.
-_ANY = r"(?<![A-Za-z0-9._%+-])(?:" + "|".join(f"(?:{p})" for p in _FORMS.values()) + ")"
+_ANY = rf"(?<![{_LETTER}0-9._%+-])(?:" + "|".join(f"(?:{p})" for p in _FORMS.values()) + ")"
+
+
+#: First and last characters of the alphabets in which a letter moves.
+_ALPHABETS = ["09", "az", "AZ", "\u00c0\u00d6", "\u00d8\u00de", "\u00df\u00f6", "\u00f8\u00ff", "\u0100\u017f",
+              "\u0391\u03a1", "\u03a3\u03a9", "\u03b1\u03c9", "\u0410\u042f", "\u0430\u044f"]
 
 
 def _digits(value: Column) -> Column:
@@ -75,9 +105,13 @@ def _shifted(half: Column, other: Column, key: str, step: Column) -> Column:
 
     def moved(char: Column, i: Column) -> Column:
         by, code = _number(F.substr(stream, i % 32 * 2 + 1, F.lit(2))), F.ascii(char)
-        first = F.when(char.rlike("[0-9]"), 48).when(char.rlike("[a-z]"), 97).when(char.rlike("[A-Z]"), 65)
-        size = F.when(char.rlike("[0-9]"), 10).otherwise(26)
-        return F.when(first.isNull(), char).otherwise(F.char((code - first + by) % size + first))
+        out = None
+        for first, last in _ALPHABETS:
+            new = (code - ord(first) + by) % (ord(last) - ord(first) + 1) + ord(first)
+            new = F.char(new) if ord(last) < 256 else F.decode(F.unhex(F.lpad(F.hex(new), 4, "0")), "UTF-16BE")
+            within = code.between(ord(first), ord(last))
+            out = F.when(within, new) if out is None else out.when(within, new)
+        return out.otherwise(char)
 
     return F.when(half == "", "").otherwise(F.array_join(F.transform(F.split(half, ""), moved), ""))
 
@@ -157,6 +191,39 @@ def _cards(value: Column, key: str) -> Column:
             whole, _card(value, key)).otherwise(value))[0]
 
 
+def _iban_digits(country: Column, account: Column) -> Column:
+    """The check digits of an IBAN: with them at its end, letters as the numbers
+    from 10 to 35, the whole number leaves 1 when divided by 97."""
+    def add(rest: Column, c: Column) -> Column:
+        return F.when(c.rlike("[0-9]"), rest * 10 + c.cast("int")).otherwise(rest * 100 + F.ascii(c) - 55) % 97
+
+    rest = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), add)
+    return F.lpad((98 - rest).cast("string"), 2, "0")
+
+
+def _is_iban(value: Column) -> Column:
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    return _iban_digits(F.left(plain, F.lit(2)), F.substr(plain, F.lit(5))) == F.substr(plain, F.lit(3), F.lit(2))
+
+
+def _iban(value: Column, key: str) -> Column:
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    country, account = F.left(plain, F.lit(2)), permuted_text(F.substr(plain, F.lit(5)), f"{key}|account")
+    new = F.concat(country, _iban_digits(country, account), account)
+    return F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(c == " ", c).otherwise(F.substr(
+        new, F.length(F.replace(F.substr(value, F.lit(1), i + 1), F.lit(" "), F.lit(""))), F.lit(1)))), "")
+
+
+def _person(value: Column, key: str) -> Column:
+    """Areas are 001 to 899 without 666, groups 01 to 99, serials 0001 to 9999."""
+    area, group, serial = (F.split(value, "-")[i].cast("long") for i in range(3))
+    area = area - F.when(area > 666, 2).otherwise(1)
+    new = permuted_number((area * 99 + group - 1) * 9999 + serial - 1, F.lit(898 * 99), F.lit(9999), f"{key}|person")
+    area, group, serial = F.floor(new / (99 * 9999)), F.floor(new / 9999) % 99 + 1, new % 9999 + 1
+    area = area + F.when(area >= 665, 2).otherwise(1)
+    return F.format_string("%03d-%02d-%04d", area, group, serial)
+
+
 def _phone(value: Column, key: str) -> Column:
     digits = _digits(value)
     code = F.length(_digits(F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)))
@@ -184,7 +251,9 @@ def _date(value: Column, key: str) -> Column:
     new = permuted_number(F.datediff(day, first), F.when(leap, 75).otherwise(92), F.when(leap, 487).otherwise(397),
                           f"{key}|date")
     moved = F.date_add(first, new.cast("int"))
-    parts = F.date_format(moved, "yyyy"), F.date_format(moved, "MM"), F.date_format(moved, "dd")
+    single = value.rlike(r"^(?:\d\d[./])?\d[./]")
+    parts = F.date_format(moved, "yyyy"), *[
+        F.when(single, F.date_format(moved, x)).otherwise(F.date_format(moved, x * 2)) for x in "Md"]
     written = F.when(layout == "yyyy-MM-dd", F.concat_ws("-", *parts)).when(
         layout == "dd.MM.yyyy", F.concat_ws(".", *parts[::-1])).otherwise(F.concat_ws("/", parts[1], parts[2], parts[0]))
     return F.when((F.year(day) >= 130) & (F.year(day) < 9930), written).otherwise(value)
@@ -198,10 +267,14 @@ def _email(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that has one of the formats; a value that
     fails its format's test is returned as it is."""
-    kinds = {"email": _email, "ip": _ip, "date": _date, "phone": _phone, "card": _cards}
+    kinds = {"email": _email, "account": _iban, "ip": _ip, "date": _date, "person": _person, "phone": _phone, "card": _cards}
     out = None
     for kind, replace in kinds.items():
-        matches = value.rlike(f"^(?:{_FORMS[kind]})$")
+        # what only looks like an account may hold a card number
+        form = f"{_FORMS['card']}|{_FORMS['account']}" if kind == "card" else _FORMS[kind]
+        matches = value.rlike(f"^(?:{form})$")
+        if kind == "account":
+            matches = matches & _is_iban(value)
         out = F.when(matches, replace(value, key)) if out is None else out.when(matches, replace(value, key))
     return out.otherwise(value)
 

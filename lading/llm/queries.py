@@ -6,6 +6,7 @@ operator over all rows and shapes its result into plain columns.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -89,8 +90,11 @@ def pseudonyms(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The session's key; the default suits trials only."""
-    return spark.conf.get("lading.pseudonymKey", "trial key")
+    """The session's key; the default suits trials only, as anyone can read it here."""
+    key = spark.conf.get("lading.pseudonymKey", None)
+    if key is None:
+        logging.getLogger(__name__).warning("lading.pseudonymKey is not set: these pseudonyms can be reversed")
+    return key or "trial key"
 
 
 def fingerprints(spark: SparkSession, tables: str) -> DataFrame:

@@ -263,6 +263,58 @@ def test_pseudonyms_side_by_side(spark):
         assert got[f"{a} {b}"] == f"{got[a]} {got[b]}"
 
 
+def _right_iban(value: str) -> bool:
+    plain = value.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def test_pseudonyms_of_accounts_people_and_plain_phones(spark):
+    # made-up and published example values
+    ibans = ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "NO93 8601 1117 947", "MT84MALT011000012345MTLCAST001S"]
+    card = "4539 1488 0343 6467"
+    texts = ibans + ["DE89370400440532013000", "DE88 3704 0044 0532 0130 00", "078-05-1120", "900-05-1120", "078-00-1120",
+                     "305-555-0100", "305.555.0100", "+1 (305) 555-0100", "1-305-555-0100", "3/7/2022", "03/07/2022", "7.3.2022",
+                     "j\u00fcrgen.\u00e9@mail.example.com", "\u0438\u0432\u0430\u043d@mail.example.com", card,
+                     "305-555-0100-1", "0-306-40615-2", "978-3-16-148410-0", "12-30-4500"]
+    beside = [(a, b) for a in (ibans[0], "078-05-1120", "305-555-0100", "3/7/2022", card) for b in (
+        ibans[1], "078-05-1120", "305-555-0100", "3/7/2022", card, "BANK")]
+    df = spark.createDataFrame(list(enumerate(texts + [f"{a} {b}" for a, b in beside])), "doc_id long, text string")
+    found = rows(pseudonymise(df, "k"))
+    got = {text: found[i]["text"] for i, text in enumerate(texts)}
+    for x in ibans:
+        assert got[x] != x and _right_iban(got[x]) and got[x][:2] == x[:2] and _shape(got[x].lower()) == _shape(x.lower())
+    assert got[ibans[0]].replace(" ", "") == got["DE89370400440532013000"]
+    for x in ("DE88 3704 0044 0532 0130 00", "900-05-1120", "078-00-1120", "305-555-0100-1", "0-306-40615-2", "978-3-16-148410-0",
+              "12-30-4500"):
+        assert got[x] == x
+    assert got["078-05-1120"] != "078-05-1120" and _shape(got["078-05-1120"]) == _shape("078-05-1120")
+    phones = {"".join(filter(str.isdigit, got[x]))[-10:] for x in texts[9:13]}
+    assert len(phones) == 1 and phones != {"3055550100"}
+    day, padded = got["3/7/2022"].split("/"), got["03/07/2022"].split("/")
+    assert list(map(int, day)) == list(map(int, padded)) and [len(x) for x in padded] == [2, 2, 4] and day == [str(int(x)) for x in day]
+    assert [int(x) for x in got["7.3.2022"].split(".")] == [int(day[1]), int(day[0]), int(day[2])]
+    for x in texts[16:18]:
+        name, new = x.split("@")[0], got[x].split("@")[0]
+        assert got[x].endswith("@mail.example.com") and len(new) == len(name) and new != name
+        assert all(a.isalpha() == b.isalpha() and a.isascii() == b.isascii() for a, b in zip(name, new))
+    alone = got | {"BANK": "BANK"}
+    for i, (a, b) in enumerate(beside, len(texts)):
+        assert found[i]["text"] == f"{alone[a]} {alone[b]}"
+
+
+def test_an_edit_in_a_long_line_changes_few_spans(spark):
+    r = random.Random(4)
+    words = ["".join(r.choice("abcdefghijklmnoprstuvwy") for _ in range(r.randint(1, 9))) for _ in range(500)]
+    line = " ".join(r.choice(words) for _ in range(500))
+    table = ",".join(str(r.randrange(10**6)) for _ in range(500))
+    code = "".join(r.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(3000))
+    han = "".join("\uff0c" if i % 11 == 10 else chr(r.randrange(0x4E00, 0x9FFF)) for i in range(3000))
+    df = spark.createDataFrame([(x, "q" + x, x[:1500] + "ttt" + x[1500:]) for x in (line, table, code, han)], "a string, b string, c string")
+    a, b, c = (merkle.written(merkle.tree(F.col(x))) for x in "abc")
+    for row in df.select(merkle.likeness(a, b), merkle.likeness(a, c)).collect():
+        assert all(0.85 < x < 1 for x in row)
+
+
 def test_trees_find_edits(spark):
     a = "First one. Second one.\nA line.\n\nNext part.\nIts end."
     df = spark.createDataFrame([(a, a.replace("Its", "The")), (a, a), ("", None)], "a string, b string")
