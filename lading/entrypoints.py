@@ -520,13 +520,15 @@ def stream_texts_to_loads(spark, d):
 
 
 def stream_latest_load_per_trip(spark, d):
+    """Follow arriving texts and keep the newest record of each trip in a table."""
     texts = read_table(spark, d, "load_texts")
     path = _stream_path(d, "load_texts")
     out = shared_dir(spark, "stream-latest")
     q = ST.start_latest_load_per_trip(ST.parquet_stream(spark, path, texts.schema),
-                                      f"{out}/table", f"{out}/checkpoint")
+                                      f"{out}/batches", f"{out}/checkpoint")
     q.awaitTermination()
-    return ST.latest_load_table(spark, f"{out}/table")
+    ST.upsert_latest_loads(spark, f"{out}/batches", _table_name(out), f"{out}/versions")
+    return spark.table(_table_name(out))
 
 
 def stream_pdfs_to_texts(spark, d):

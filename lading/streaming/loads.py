@@ -8,7 +8,8 @@ a replayed micro-batch reproduces instead of duplicating:
   exactly once;
 * conversion results and per-trip upserts are written by ``foreachBatch``
   into a ``batch_id=<n>`` partition with overwrite, so a batch that is
-  retried after a failure replaces its own output.
+  retried after a failure replaces its own output;
+* ``upsert_latest_loads`` merges the new batches of trips into one table.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from lading.plans.jobs import text_files_of
 from lading.plans.template import FREIGHT, Template
 from lading.sources.files import file_uri
 from lading.sources.sinks import write_text_files
+from lading.sources.versions import replace_table, versions
 
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 # The binary-file source's fixed schema, which a stream must state.
@@ -117,14 +119,40 @@ def start_latest_load_per_trip(texts: DataFrame, table_path: str, checkpoint: st
     return writer.start()
 
 
-def latest_load_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current latest record per trip number: the row of the newest batch."""
-    df = spark.read.parquet(table_path)
+def _last_written(batches: DataFrame) -> DataFrame:
+    """The row of the newest batch per trip number."""
     row = F.struct("source_file", "modification_time", "totalCarrierPay", "carrier_mc", "n_files")
-    best = df.groupBy("loadConfirmationNumber").agg(F.max_by(row, F.col("batch_id")).alias("r"))
+    best = batches.groupBy("loadConfirmationNumber").agg(F.max_by(row, F.col("batch_id")).alias("r"))
     return best.select("loadConfirmationNumber", "r.*")
 
 
+def latest_load_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """Current latest record per trip number, from all batches."""
+    return _last_written(spark.read.parquet(table_path))
+
+
+def upsert_latest_loads(spark: SparkSession, batches_path: str, table: str, root: str) -> int:
+    """Bring the catalog table ``table``, one row per trip number, up to the last
+    batch that the stream wrote to ``batches_path``; returns that batch's number,
+    or -1 if no trip has arrived yet.
+
+    Only batches since the last call are read, beside the table itself.  The table is
+    replaced in one step and its versions are kept under ``root``, so readers never see
+    a part, and a call that was stopped or has nothing new can be repeated.  The
+    stream may go on meanwhile.
+    """
+    batches = spark.read.parquet(batches_path).withColumn("batch_id", F.col("batch_id").cast("long"))
+    newest = batches.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+    stored = versions(spark, root).orderBy(F.desc("version")).first()
+    if stored is None:
+        changed = batches.where(F.col("batch_id") <= newest)
+    else:
+        changed = batches.where(F.col("batch_id").between(int(stored["label"]) + 1, newest)).unionByName(
+            spark.read.parquet(stored["location"]).withColumn("batch_id", F.lit(-1).cast("long")))
+    replace_table(_last_written(changed), table, root, str(newest))
+    return newest
+
+
 def start_pdfs_to_texts(docs: DataFrame, in_root: str, out_root: str, results_path: str,
                         checkpoint: str, decoder=PAGE_TEXT, written_root: str | None = None,
                         available_now: bool = True) -> StreamingQuery:

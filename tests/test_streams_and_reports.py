@@ -16,6 +16,7 @@ from lading.operators import similarity
 from lading.operators.extract import extract_loads, with_normalized
 from lading.operators.similarity import carrier_identity_clusters, near_duplicate_texts
 from lading.sources.files import read_table
+from lading.sources.versions import versions
 from lading.streaming import loads as ST
 from test_text_and_fields import GOLDEN
 
@@ -39,14 +40,18 @@ def test_stream_restarts_without_loss_or_repeats(spark, scratch):
     def run():
         ST.start_texts_to_loads(ST.text_file_stream(spark, src), table, ckpt).awaitTermination()
         ST.start_latest_load_per_trip(ST.text_file_stream(spark, src), latest, lckpt).awaitTermination()
+        return ST.upsert_latest_loads(spark, latest, "latest_loads", f"{scratch}/latest_versions")
 
-    run()
+    first = run()
+    before = spark.table("latest_loads").collect()
+    assert {r["loadConfirmationNumber"]: r["totalCarrierPay"] for r in before}["700123"] == "2450.00"
     # a revised file for 700123 arrives, and a late, back-dated copy of it
     _write(src, "source=A/2024/01/a_rev2.txt", GOLDEN.replace("$2,450.00", "$2,500.00"), now - 10)
     _write(src, "source=A/2024/01/resent/a.txt", GOLDEN, now - 100000)
     _write(src, "source=A/2024/01/c.TXT", GOLDEN, now)
-    run()
-    run()  # a restart with nothing new changes nothing
+    second = run()
+    assert second > first
+    assert run() == second  # a restart with nothing new changes nothing
     rows = ST.loads_table(spark, table).collect()
     names = sorted(r["source_file"].rsplit("source=A/", 1)[1] for r in rows)
     assert names == ["2024/01/a.txt", "2024/01/a_rev2.txt", "2024/01/b.txt", "2024/01/resent/a.txt"]
@@ -55,6 +60,9 @@ def test_stream_restarts_without_loss_or_repeats(spark, scratch):
     assert best["700123"]["totalCarrierPay"] == "2500.00"
     assert best["700123"]["n_files"] == 3
     assert best["700200"]["n_files"] == 1
+    kept = spark.table("latest_loads").collect()
+    assert len(kept) == len(best) and {r["loadConfirmationNumber"]: r for r in kept} == best
+    assert versions(spark, f"{scratch}/latest_versions").count() == 2
 
 
 def _records(spark, d):
