@@ -6,7 +6,8 @@ The join is exact.  It runs in four steps, none of which lists all pairs:
 2. Every class spreads its shingles over numbered segments and hashes each
    segment.  Two sets within the threshold differ in at most ``k`` shingles, so
    with more than ``k`` filled segments one segment is equal in both.  Classes
-   that share no segment hash can't be linked.
+   that share no segment hash can't be linked.  If chance hits chain many classes
+   to one large group, its members are hashed anew among themselves.
 3. Classes that do are compared in tiles: a small group is one tile, a large
    one is cut by size band and hash.  In a tile, bitmap signatures bound the
    overlap from above by bit counts; only pairs that pass have their sorted
@@ -99,6 +100,11 @@ def segment_keys(values: np.ndarray, percent: int) -> np.ndarray:
     filled to be sure of a common one, another spread is added: of two linked
     sets, the first to fill enough shares a segment with the other in that
     spread.
+
+    One segment more than may differ is enough, and the fullest are taken: a
+    segment of one or two shingles is often equal in texts that only share a
+    common phrase.  Both sets order segments by what they hold, so of the set
+    that stops at the fuller segment, one that is equal is taken by both.
     """
     n, out = len(values), []
     band = max(0, int(math.log(n, SIZE_STEP)) - 1)
@@ -115,7 +121,9 @@ def segment_keys(values: np.ndarray, percent: int) -> np.ndarray:
             segment = segment[order]
             heads = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
             sums = np.add.reduceat(mix(scattered[order]), heads)
-            out.append(mix(sums + segment[heads] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(spread << 8 | band)))
+            keys = mix(sums + segment[heads] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(spread << 8 | band))
+            fullest = np.lexsort((keys, -np.diff(heads, append=n)))
+            out.append(keys[fullest[:differing + 1]])
             filled = len(heads)
         band += 1
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
@@ -167,10 +175,14 @@ def _key_rows(width: int, percent: int, buckets: int, flush: int = 1_000_000):
         keys, nodes, held = [], [], 0
         for batch in batches:
             for part in pieces(batch, "text"):
-                for values in shingle_sets(part["text"], width):
-                    if len(values) and len(own := segment_keys(values, percent)):
+                wanted = zip(*(part[c].to_pylist() for c in ("set_id", "salt")), strict=True)
+                for (only, salt), values in zip(wanted, shingle_sets(part["text"], width), strict=True):
+                    node = set_id(values)
+                    if node is None or only not in (None, node):  # a repeated doc_id may bring in another text
+                        continue
+                    if len(own := segment_keys(mix(values ^ np.uint64(salt % 2**64)), percent)):
                         keys.append(own)
-                        nodes.append(np.full(len(own), set_id(values), np.int64))
+                        nodes.append(np.full(len(own), node, np.int64))
                         held += len(own)
                 if held >= flush:
                     yield from packed(keys, nodes)
@@ -289,6 +301,36 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
             ).alias("tiles")))
 
 
+def _rough_groups(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``(set_id, rough)`` for every class that has a segment in common with another.
+    ``texts`` have a ``salt``; only rows with the same one are compared.  With a
+    ``set_id``, a row counts only if its text is of that class."""
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = texts.select("text", "set_id", "salt").mapInArrow(
+        returning_memory(_key_rows(width, percent, 4 * partitions)), "bucket int, keys binary, nodes binary, edges binary")
+    edges = keys.repartition(partitions, "bucket").mapInArrow(returning_memory(_bucket_edges), "u long, v long")
+    return connected_components(edges).withColumnsRenamed({"node": "set_id", "component": "rough"})
+
+
+def _split_large(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """``members`` with large groups split where chance hits joined them.
+
+    Linked classes share a segment however shingles are spread, unlinked ones
+    rarely do so twice.  So a large group's members are spread anew, as long as that
+    at least halves the number of classes in large groups."""
+    spark, before, turn = docs.sparkSession, math.inf, 0
+    while True:
+        large = members.groupBy("rough").count().where(F.col("count") > TILE_ROWS).select("rough")
+        crowded = members.join(F.broadcast(large), "rough")
+        count = crowded.count()
+        if not count or 2 * count > before:
+            return members
+        before, turn = count, turn + 1
+        texts = docs.join(crowded.select("doc_id", "set_id", F.xxhash64("rough", F.lit(turn)).alias("salt")), "doc_id")
+        again = _rough_groups(texts, width, percent).join(crowded.drop("rough"), "set_id").select(members.columns)
+        members = stored(spark, members.join(F.broadcast(large), "rough", "left_anti").select(members.columns).union(again))
+
+
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs`` (doc_id,
     text).
@@ -307,15 +349,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     width, percent = int(width), int(percent)
     sets = stored(spark, docs.mapInArrow(returning_memory(_set_rows(width)), "doc_id long, n_shingles long, set_id long"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = docs.where("doc_id is not null").mapInArrow(
-        returning_memory(_key_rows(width, percent, 4 * partitions)), "bucket int, keys binary, nodes binary, edges binary")
-    edges = keys.repartition(partitions, "bucket").mapInArrow(returning_memory(_bucket_edges), "u long, v long")
-    rough = connected_components(edges).withColumnsRenamed({"node": "set_id", "component": "rough"})
+    rough = _rough_groups(docs.where("doc_id is not null").select(
+        "text", F.lit(None).cast("long").alias("set_id"), F.lit(0).cast("long").alias("salt")), width, percent)
     classes = sets.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles"), F.count("*").alias("copies"))
     classes = stored(spark, classes)
     members = stored(spark, rough.join(classes, "set_id").select(
         "set_id", F.col("first_id").alias("doc_id"), "n_shingles", "rough"))
+    members = _split_large(docs, members, width, percent)
     tiles = docs.join(_tiles(members, percent), "doc_id").select("set_id", "text", F.inline("tiles"))
     links = (tiles.repartition(partitions, "tile").sortWithinPartitions("tile")
              .mapInArrow(returning_memory(_tile_rows(width, percent)), "u long, v long"))

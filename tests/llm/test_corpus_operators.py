@@ -82,6 +82,18 @@ def test_large_groups_are_compared_in_tiles(docs, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in similar_groups(docs, 2, 70).collect()} == whole
 
 
+def test_common_phrases_make_few_texts_candidates():
+    r = np.random.default_rng(7)
+    common = r.integers(0, 2**63, 500, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([r.choice(common, 60, replace=False), r.integers(0, 2**63, 240, dtype=np.uint64)]))
+            for _ in range(400)]
+    found = defaultdict(set)
+    for i, values in enumerate(sets):
+        for key in jaccard_join.segment_keys(values, 80).tolist():
+            found[key].add(i)
+    assert len(set().union(*[x for x in found.values() if len(x) > 1])) < 200
+
+
 def test_phrases_equal_scanning(spark, docs):
     texts = dict(docs.select("doc_id", "text").collect())
     items = [(1, " ".join(texts[12].split()[:20])), (2, texts[60]), (2, "A, b!"), (3, None), (4, "?"), (None, "a"), (5, "zz yy")]
