@@ -70,6 +70,12 @@ def test_texts_are_read_by_their_own_template(spark, data_dir, given):
         assert expected["1"] == ("a", 2, 2, "", "1234.50", "Blue Line", "") and expected["2"][0] == "long"
 
 
+@pytest.mark.parametrize("read", [broker_templates, loads_by_template])
+def test_pairs_of_texts_and_templates_are_not_sorted(spark, capsys, read):
+    read(spark.createDataFrame(TEXTS, "source_file string, text string"), spark.createDataFrame(TEMPLATES, _SCHEMA)).explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+
+
 def common_sets_by_hand(texts: list, templates: list) -> set:
     files = {}
     for name, text in texts:
