@@ -25,19 +25,24 @@ def _filled(fields: tuple[str, ...]) -> Column:
     return F.concat_ws("", *values) != ""
 
 
-def best_record_per_load(records: DataFrame) -> DataFrame:
+def best_record_per_load(records: DataFrame, stop_attrs: tuple[str, ...] = STOP_ATTRS) -> DataFrame:
     """One record for each distinct, non-empty load number, with ``n_files``.
 
     ``records`` are extracted loads with their ``modification_time``.  Each of five
     groups (broker, pay, carrier, pickups, deliveries) comes whole from the newest
-    file with any field of it, ties from the lowest ``source_file``.
+    file with any field of it, ties from the lowest ``source_file``.  Stops come with
+    ``stop_attrs``; a report that needs few of them moves and sorts only these.
     """
-    picks = [F.min_by(F.struct(*fields), F.when(_filled(fields), newest_first())).alias(f"g{i}")
+    def part(field: str) -> Column:
+        return F.struct(*[F.col(f"{field}.{a}") for a in stop_attrs]).alias(field) if field in STOP_COLUMNS else F.col(field)
+
+    no_stop = F.struct(*[empty_stop()[a].alias(a) for a in stop_attrs])
+    picks = [F.min_by(F.struct(*map(part, fields)), F.when(_filled(fields), newest_first())).alias(f"g{i}")
              for i, fields in enumerate(GROUPS)]
     # the condition is put on an aggregate: put on the key, it would move before the
     # extraction and clean every text twice
     best = records.groupBy(NUMBER).agg(F.max(NUMBER).alias("number"), F.count(F.lit(1)).alias("n_files"), *picks)
-    fields = [F.coalesce(F.col(f"g{i}.{f}"), empty_stop() if f in STOP_COLUMNS else F.lit("")).alias(f)
+    fields = [F.coalesce(F.col(f"g{i}.{f}"), no_stop if f in STOP_COLUMNS else F.lit("")).alias(f)
               for i, group in enumerate(GROUPS) for f in group]
     return best.where("number != ''").select(NUMBER, "n_files", *fields)
 
