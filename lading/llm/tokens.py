@@ -14,7 +14,10 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from lading.llm.arrow_text import ranges, text_bytes
+from lading.llm.arrow_text import pieces, ranges, text_bytes
+
+#: Bytes of text encoded at once; the arrays needed for it are many times larger.
+SLICE = 1 << 20
 
 #: How byte-level vocabularies write bytes: printable ones as themselves, the
 #: others as the characters from U+0100 on.
@@ -100,6 +103,12 @@ class Encoder:
         Null and empty texts have no other ids."""
         if not self.by_piece:
             return self._encode_whole(column, end_id)
+        parts = [self._encode_slice(part["text"]) for part in pieces(
+            pa.RecordBatch.from_arrays([column], ["text"]), "text", SLICE)]
+        sizes = np.concatenate([np.zeros(1, np.int64), *[np.diff(bounds) for _, bounds in parts]])
+        return _with_end(np.concatenate([np.zeros(0, np.uint32), *[ids for ids, _ in parts]]), np.cumsum(sizes), end_id)
+
+    def _encode_slice(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(column)
         cuts = _safe_cuts(data, offsets[:-1], self.marks)[: len(data) and None]
         units = pa.Array.from_buffers(pa.binary(), max(len(cuts) - 1, 0), [
@@ -115,8 +124,7 @@ class Encoder:
         starts, lengths = self.starts[slot], self.lengths[slot].astype(np.int64)
         before = np.concatenate([[0], np.cumsum(lengths)])
         bounds = before[np.searchsorted(cuts, offsets)] if len(data) else np.zeros(len(offsets), np.int64)
-        ids = self.flat[ranges(starts, lengths)]
-        return _with_end(ids, bounds, end_id)
+        return self.flat[ranges(starts, lengths)], bounds
 
     def _encode_whole(self, column: pa.Array, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
         ids = [np.asarray(self.tokenizer.encode(t or "", add_special_tokens=False).ids, np.uint32)

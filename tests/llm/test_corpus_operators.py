@@ -19,7 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lading.llm import jaccard_join, merkle, queries
+from lading.llm import jaccard_join, merkle, queries, tokens
 from lading.llm.hash_ring import assign_shards, places
 from lading.llm.jaccard_join import similar_groups
 from lading.llm.language_id import fit, identify_languages, learn_languages, vocabulary_pieces, word_scores
@@ -182,6 +182,13 @@ def test_encoding_by_pieces_is_plain_encoding(tokenizer):
         assert ids[a:b].tolist() == [*plain.encode(t or "", add_special_tokens=False).ids, 0]
 
 
+def test_long_columns_are_encoded_in_slices(tokenizer, monkeypatch):
+    sizes, cut = [], tokens._safe_cuts
+    monkeypatch.setattr(tokens, "_safe_cuts", lambda data, *rest: sizes.append(len(data)) or cut(data, *rest))
+    Encoder(tokenizer).encode(pa.array(["one two three four " * 5000] * 40))
+    assert max(sizes) <= 1 << 20
+
+
 def test_codes_give_any_token():
     r = np.random.default_rng(1)
     for n in (0, 1, 8, 511, 512, 513, 3000):
