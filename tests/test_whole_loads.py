@@ -52,6 +52,15 @@ def test_best_records_take_groups_from_the_newest_file(spark, data_dir):
     assert got == expected
 
 
+def test_best_records_may_carry_few_stop_fields(spark):
+    texts = spark.createDataFrame([("a", "s", datetime(2024, 1, 1), GOLDEN), ("b", "s", datetime(2024, 1, 2), GOLDEN[:200])],
+                                  "source_file string, source string, modification_time timestamp_ntz, text string")
+    records = A.loads_with_time(texts)
+    few = best_record_per_load(records, ("state", "start_datetime", "end_datetime"))
+    assert few.schema["pickup_1"].dataType.names == ["state", "start_datetime", "end_datetime"]
+    assert load_ends(few).collect() == load_ends(best_record_per_load(records)).collect() != []
+
+
 def test_peaks_equal_counting_at_every_start(spark):
     r = random.Random(8)
     loads = defaultdict(list)
