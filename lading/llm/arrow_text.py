@@ -99,6 +99,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(total)
 
 
+def return_memory() -> None:
+    """Hand free memory of this process back to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def returning_memory(function: Callable) -> Callable:
     """A ``mapInArrow`` function that hands free memory back when its task ends.
 
@@ -106,10 +114,7 @@ def returning_memory(function: Callable) -> Callable:
     runs; what they hold on to is missing there."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-        if trim:
-            trim(0)
+        return_memory()
     return rows
 
 

@@ -30,6 +30,8 @@ _PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens lon
            "`offset` long, loss_tokens long")
 #: Pieces that wait for a place; packing starts when so many are there.
 POOL = 2048
+#: Bytes of text whose ids are held at once, besides those of waiting pieces.
+TOGETHER = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -107,12 +109,12 @@ def _packed_rows(tokenizer_json: str, end_id: int, limits: Limits):
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(limits, TaskContext.get().partitionId() << 40)
-        encode = encoder(tokenizer_json).encode
+        coder = encoder(tokenizer_json)
         for batch in batches:
-            for part in pieces(batch, "text"):
-                ids, bounds = encode(part["text"], end_id)
+            for part in pieces(batch, "text", TOGETHER):
+                ids, bounds = coder.encode(part["text"], end_id)
                 ids = ids.astype("<u4")
-                prompts, ends = encode(part["prompt"])
+                prompts, ends = coder.encode(part["prompt"])
                 quiet = np.diff(ends)
                 if len(prompts):
                     whole = [np.concatenate([prompts[a:b], ids[c:d]]).astype("<u4") for a, b, c, d in zip(
@@ -124,6 +126,7 @@ def _packed_rows(tokenizer_json: str, end_id: int, limits: Limits):
                            np.stack([sizes, np.ones_like(sizes), sizes - quiet], 1))
                 if len(packer.examples) >= POOL:
                     yield batch_of(packer.pack(POOL // 2))
+        coder.forget()  # the process waits for later tasks, which may be of another kind
         yield batch_of(packer.pack(0))
     return rows
 

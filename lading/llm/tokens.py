@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from lading.llm.arrow_text import pieces, ranges, text_bytes
+from lading.llm.arrow_text import pieces, ranges, return_memory, text_bytes
 
 #: Bytes of text encoded at once; the arrays needed for it are many times larger.
 SLICE = 1 << 20
@@ -55,7 +55,7 @@ def _safe_cuts(data: np.ndarray, starts: np.ndarray, marks: np.ndarray) -> np.nd
 class Encoder:
     """Encodes Arrow text columns; remembers up to ``remember`` pieces."""
 
-    def __init__(self, tokenizer_json: str, remember: int = 1_000_000) -> None:
+    def __init__(self, tokenizer_json: str, remember: int = 400_000) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         spec = json.loads(tokenizer_json)
         split = spec.get("pre_tokenizer") or {}
@@ -68,9 +68,10 @@ class Encoder:
         self.marks = np.array([33 <= b < 127 and not chr(b).isalnum() and chr(b) not in kept_whole
                                for b in range(256)])
         self.remember = remember
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop all remembered pieces, and the memory they take."""
         self.slots: dict[bytes, int] = {}
         self.lengths, self.flat, self.used = np.zeros(1 << 16, np.int32), np.zeros(1 << 18, np.uint32), 0
         self.starts = np.zeros(1 << 16, np.int64)
@@ -116,7 +117,7 @@ class Encoder:
         coded = units.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.slots) + len(distinct) > self.remember:
-            self._forget()
+            self.forget()
         if new := [p for p in distinct if p not in self.slots]:
             self._learn(new)
         slot = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))
@@ -148,4 +149,5 @@ def encoder(tokenizer_json: str) -> Encoder:
     if key not in _ENCODERS:
         _ENCODERS.clear()
         _ENCODERS[key] = Encoder(tokenizer_json)
+        return_memory()  # reading the file takes more than the tokenizer keeps
     return _ENCODERS[key]

@@ -12,6 +12,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from decimal import Decimal
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lading.llm import jaccard_join, merkle, queries, tokens
+from lading.llm import jaccard_join, merkle, packing, queries, tokens
 from lading.llm.hash_ring import assign_shards, places
 from lading.llm.jaccard_join import similar_groups
 from lading.llm.language_id import fit, identify_languages, learn_languages, vocabulary_pieces, word_scores
@@ -189,6 +190,17 @@ def test_long_columns_are_encoded_in_slices(tokenizer, monkeypatch):
     assert max(sizes) <= 1 << 20
 
 
+def test_packing_holds_few_ids_at_once_and_nothing_after_its_task(tokenizer, monkeypatch):
+    sizes, encode = [], Encoder.encode
+    monkeypatch.setattr(Encoder, "encode", lambda self, column, *end: sizes.append(column.nbytes) or encode(self, column, *end))
+    monkeypatch.setattr(packing.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    texts = ["one two three four " * 5000] * 60
+    batch = pa.table({"doc_id": range(60), "text": texts, "prompt": pa.nulls(60, pa.string())}).to_batches()[0]
+    placed = pa.Table.from_batches(packing._packed_rows(tokenizer, 0, Limits())(iter([batch])))
+    assert sum(placed["length"].to_pylist()) == 60 * (len(Tokenizer.from_str(tokenizer).encode(texts[0]).ids) + 1)
+    assert max(sizes) < 3 << 20 and not tokens.encoder(tokenizer).slots
+
+
 def test_codes_give_any_token():
     r = np.random.default_rng(1)
     for n in (0, 1, 8, 511, 512, 513, 3000):
