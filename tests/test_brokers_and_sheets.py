@@ -12,6 +12,7 @@ import time
 import pytest
 
 from lading.functions.text import normalize_text
+from lading.operators import brokers
 from lading.operators.brokers import FIELDS, broker_templates, loads_by_template
 from lading.operators.carrier_sheets import carrier_near_misses
 from lading.operators.extract import RECORD_COLUMNS, extract_loads, split_bundles
@@ -76,6 +77,14 @@ def test_pairs_of_texts_and_templates_are_not_sorted(spark, capsys, read):
     assert "SortAggregate" not in capsys.readouterr().out
 
 
+def test_texts_are_looked_up_by_labels_that_templates_know(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(brokers, "stored", lambda spark, df: kept.append(df) or df)
+    broker_templates(spark.createDataFrame(TEXTS, "source_file string, text string"), spark.createDataFrame(TEMPLATES, _SCHEMA))
+    assert {r["source_file"]: r["labels"] for r in kept[-1].collect()} == {
+        "1": ["load no", "pay"], "2": ["load no", "pay", "straße"], "3": ["pay"], "4": [], "5": [], "6": ["load no", "pay"]}
+
+
 def common_sets_by_hand(texts: list, templates: list) -> set:
     files = {}
     for name, text in texts:
