@@ -14,7 +14,12 @@ with reliable checkpoints every iteration.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lading.functions.regex import S
@@ -22,33 +27,76 @@ from lading.functions.text import normalize_text
 from lading.operators.analytics import text_key
 from lading.plans.template import FREIGHT, Template
 from lading.operators.components import connected_components
-from lading.session import stored
+from lading.session import ship_package, stored
 
 SHINGLE_TOKENS = 5
 TILE_ROWS = 1024
+#: Shingle sets that are hashed together.
+HASHED_ROWS = 512
+
+
+def _runs_of(k: int):
+    """The sorted distinct hashes of every run of ``k`` hashed tokens, for ``mapInArrow``."""
+    def runs(tokens: pa.ListArray) -> pa.ListArray:
+        sizes, hashes = pc.list_value_length(tokens).to_numpy(), tokens.flatten().to_numpy().view(np.uint64)
+        n, odd = len(hashes) - k + 1, np.uint64(0x9E3779B97F4A7C15)
+        mixed = np.zeros(n, np.uint64)
+        for j in range(k):
+            mixed = (mixed ^ hashes[j:j + n]) * odd
+            mixed ^= mixed >> np.uint64(32)
+        sets = [np.unique(mixed[end - size:end - k + 1]) for size, end in zip(sizes, np.cumsum(sizes), strict=True)]
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, sets)]).astype(np.int32), np.concatenate(sets).view(np.int64))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pc.fill_null(pc.greater_equal(pc.list_value_length(batch["tokens"]), k), False))
+            for at in range(0, batch.num_rows, HASHED_ROWS):
+                part = batch.slice(at, HASHED_ROWS)
+                yield pa.RecordBatch.from_arrays([part["source_file"], runs(part["tokens"])], ["source_file", "shingles"])
+    return run
 
 
 def shingle_sets(texts: DataFrame, template: Template = FREIGHT, k: int = SHINGLE_TOKENS) -> DataFrame:
-    """``(source_file, shingles)``: distinct 64-bit hashes of every run of
+    """``(source_file, shingles)``: sorted distinct 64-bit hashes of every run of
     ``k`` whitespace-separated tokens of the normalized text; files with
     fewer than ``k`` tokens are left out."""
+    ship_package(texts.sparkSession)
     norm = normalize_text(F.col("text"), template.label_rewrites)
-    toks = texts.select("source_file", F.split(norm, f"{S}+").alias("tokens"))
-    toks = toks.where(F.size("tokens") >= k)
-    sh = F.transform(
-        F.sequence(F.lit(1), F.size("tokens") - (k - 1)),
-        lambda i: F.xxhash64(F.array_join(F.slice("tokens", i, k), " ")),
-    )
-    return toks.select("source_file", F.array_distinct(sh).alias("shingles"))
-
-
-def band_keys(bands: int, rows: int) -> Column:
-    """MinHash signatures of the column ``shingles``, hashed by band.  The
-    minimums are taken within the row, so nothing is shuffled."""
-    def least(seed: int):
-        return F.array_min(F.transform("shingles", lambda s: F.xxhash64(s, F.lit(seed))))
-
-    return F.array(*[F.xxhash64(*[least(b * rows + j) for j in range(rows)]) for b in range(bands)])
+    tokens = F.transform(F.split(norm, f"{S}+"), lambda x: F.xxhash64(x))
+    # short files are left out there: a condition here would clean every text twice
+    return texts.select("source_file", tokens.alias("tokens")).mapInArrow(
+        _runs_of(k), "source_file string, shingles array<long>")
+
+
+def _least_hashes(bands: int, rows: int):
+    """Band keys of Arrow batches with ``shingles``, for ``mapInArrow``."""
+    # a shingle is a hash already: an odd factor each puts them in another order
+    factors = np.random.default_rng(1).integers(0, 1 << 63, (bands, rows), np.uint64) * np.uint64(2) + np.uint64(1)
+
+    def keys_of(shingles: pa.ListArray) -> pa.ListArray:
+        sizes = pc.list_value_length(shingles).to_numpy()
+        hashes, starts = shingles.flatten().to_numpy().view(np.uint64), np.cumsum(sizes) - sizes
+        keys = np.zeros((len(shingles), bands), np.uint64)
+        for band, own in enumerate(factors):
+            for factor in own:
+                keys[:, band] = (keys[:, band] ^ np.minimum.reduceat(hashes * factor, starts)) * own[0]
+                keys[:, band] ^= keys[:, band] >> np.uint64(32)
+        return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, np.int32), keys.view(np.int64).ravel())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, HASHED_ROWS):
+                part = batch.slice(at, HASHED_ROWS)
+                yield pa.RecordBatch.from_arrays([*part.columns, keys_of(part["shingles"])], [*part.schema.names, "keys"])
+    return run
+
+
+def with_band_keys(sets: DataFrame, bands: int, rows: int) -> DataFrame:
+    """``(set_id, shingles, keys)``: MinHash signatures of the column ``shingles``,
+    hashed by band.  Sets must not be empty.  Nothing is shuffled."""
+    ship_package(sets.sparkSession)
+    return sets.select("set_id", "shingles").mapInArrow(
+        _least_hashes(bands, rows), "set_id long, shingles array<long>, keys array<long>")
 
 
 def _tiled(members: DataFrame, bucket: list[str], item: str) -> DataFrame:
@@ -77,10 +125,9 @@ def similar_classes(texts: DataFrame, threshold: float = 0.9, bands: int = 12, r
     jaccard)``, the pairs of different classes that are at least ``threshold``
     alike.  Both stay small where many files are copies of each other."""
     spark = texts.sparkSession
-    sets = stored(spark, shingle_sets(texts, template).withColumn("set_id", F.xxhash64(F.array_sort("shingles"))))
+    sets = stored(spark, shingle_sets(texts, template).withColumn("set_id", F.xxhash64("shingles")))
     members = sets.select("source_file", "set_id").distinct()
-    classes = stored(spark, sets.dropDuplicates(["set_id"]).select(
-        "set_id", "shingles", band_keys(bands, rows).alias("keys")))
+    classes = stored(spark, with_band_keys(sets.dropDuplicates(["set_id"]), bands, rows))
     buckets = classes.select("set_id", "keys", F.posexplode("keys").alias("band", "key"))
     tiled = _tiled(buckets, ["band", "key"], "set_id").join(classes.select("set_id", "shingles"), "set_id")
     # a pair counts in the first band that it shares

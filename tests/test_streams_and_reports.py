@@ -196,3 +196,12 @@ def test_all_pairs_of_many_copies_and_revisions(spark, monkeypatch):
     assert sorted(got) == [(a, b) for a, b in itertools.combinations(sorted(texts), 2) if a[0] == b[0]]
     members, links = similarity.similar_classes(df)
     assert members.count() == 100 and links.count() == 1 + 40 * 39 // 2
+
+
+def test_texts_are_cleaned_once_for_their_shingles(spark, capsys):
+    # texts made up for the test; the short one and the missing one have no run of five tokens
+    df = spark.createDataFrame([("a", "one two three four five six"), ("b", "one two"), ("c", None)], "source_file string, text string")
+    sets = similarity.shingle_sets(df)
+    assert [(r["source_file"], len(r["shingles"])) for r in sets.collect()] == [("a", 2)]
+    sets.explain()
+    assert "Filter" not in capsys.readouterr().out
