@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -51,3 +52,14 @@ def test_odd_texts_and_missing_records(spark):
     some = spark.createDataFrame([("a", "5", *[None] * 6), ("b", "6", *[""] * 6), ("x", "1", *["1"] * 6)], schema)
     got = {r["source_file"]: r["loadConfirmationNumber"] for r in read_places(texts, learn_places(texts, some)).collect()}
     assert got == {"a": "5", "b": "6", "c": "", "d": "", "e": "7"}
+
+
+def test_a_long_word_does_not_slow_learning(spark):
+    # made up for the test: an attachment that was left in every text as one long word
+    texts = spark.createDataFrame([(str(i), f"{'x1' * 20_000} was the file sent with Trip: {100 + i} end") for i in range(20)], "source_file string, text string")
+    records = spark.createDataFrame([(str(i), str(100 + i), *[None] * 6) for i in range(10)],
+                                    "source_file string, " + ", ".join(f"{f} string" for f in FIELDS))
+    start = time.monotonic()
+    got = {r["source_file"]: r["loadConfirmationNumber"] for r in read_places(texts, learn_places(texts, records)).collect()}
+    assert got == {str(i): str(100 + i) for i in range(20)}
+    assert time.monotonic() - start < 40
